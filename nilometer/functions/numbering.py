@@ -19,16 +19,19 @@ _PID = "__range_part"
 
 
 def global_number(df: DataFrame, order: Sequence[Column], out: str,
-                  method: str = "row_number", partitions: int | None = None) -> DataFrame:
+                  method: str = "row_number", partitions: int | None = None,
+                  materialize: bool = True) -> DataFrame:
     """Add ``out`` = 1-based global ``row_number`` or ``rank`` over ``order``.
 
     ``order`` are sort expressions (e.g. ``F.desc_nulls_first('x')``); for
-    ``row_number`` they must be unique so the numbering is deterministic.
+    ``row_number`` they must be unique so the numbering is deterministic. Pass
+    ``materialize=False`` when ``df`` is already cached or cheap to recompute.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The input is read three times (range sampling, partition counts, rows).
-    ranged = (cut_lineage(df).repartitionByRange(n, *order)
+    base = cut_lineage(df) if materialize else df
+    ranged = (base.repartitionByRange(n, *order)
               .withColumn(_PID, F.spark_partition_id()))
     local_fn = F.row_number() if method == "row_number" else F.rank()
     local = ranged.withColumn(out, local_fn.over(Window.partitionBy(_PID).orderBy(*order)))

@@ -27,12 +27,14 @@ def new_files(listing: DataFrame, target_prefix: str = "bronze/") -> DataFrame:
     """Incoming CSV files whose base name is not in the landing store yet.
 
     A name found in several incoming folders is listed once, with its smallest
-    path (code-point order) and that row's size.
+    path (code-point order) and that row's size; rows sharing that path are
+    decided by the smaller ``file_id``.
     """
     landed = listing.where(F.col("store") == "landed").select("file_name").distinct()
     pending = incoming_csv(listing).join(landed, "file_name", "left_anti")
     first = (pending.groupBy("file_name")
-             .agg(F.min_by(F.struct("path", "size_bytes"), F.col("path")).alias("f")))
+             .agg(F.min_by(F.struct("path", "size_bytes"), F.struct("path", "file_id"))
+                  .alias("f")))
     return first.select("file_name", F.col("f.path").alias("path"),
                         F.col("f.size_bytes").alias("size_bytes"),
                         F.concat(F.lit(target_prefix), F.col("file_name")).alias("target_name"))
