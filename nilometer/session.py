@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
 def build_session(app_name: str = "nilometer", master: str | None = None,
@@ -80,3 +80,28 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{shared_dir(df.sparkSession)}/rdd")
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer splits.
+
+    Used before CPU-heavy row-wise parsing (JSON, CSV fields). A large table
+    already scans in many splits and is left as it is, so the extra shuffle
+    only happens for inputs too small to have been split.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def evaluate_once(df: DataFrame, **columns) -> DataFrame:
+    """Add expensive columns (a JSON parse, a regex split) evaluated once per row.
+
+    A filter on columns derived from a plain projection is pushed below it and
+    the optimizer inlines the aliased expression into every reference of the
+    predicate, re-running the parse for each. Producing the columns through a
+    generator (``inline`` of a one-element array) keeps predicates above it.
+    """
+    packed = F.array(F.struct(*[expr.alias(name) for name, expr in columns.items()]))
+    return df.select("*", F.inline(packed))

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from nilometer.session import evaluate_once, spread
 from nilometer.schemas import (AIR_MEASURES, SOLAR_MEASURES, SOLAR_TIME_PARTS,
                                WEATHER_MEASURES)
 
@@ -108,8 +109,8 @@ def parse_lines(lines: DataFrame, dataset: str) -> DataFrame:
     'bad_value') and one typed column per layout field.
     """
     layout = LAYOUTS[dataset]
-    rows = data_lines(dataset_files(lines, dataset)).withColumn(
-        "fields", split_fields(F.col("line")))
+    rows = evaluate_once(spread(data_lines(dataset_files(lines, dataset))),
+                         fields=split_fields(F.col("line")))
     f = F.col("fields")
     ok_values = F.lit(True)
     for i, (_, kind) in enumerate(layout.fields):

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from nilometer.reference_data import TEXT_LIMITS
 from nilometer.schemas import ENVELOPE, OBSERVATION_NAMES
+from nilometer.session import evaluate_once, spread
 
 # Measures rounded half-up to 2 places when a message becomes a reading.
 ROUNDED = ("main_temp", "main_feels_like", "main_temp_min", "main_temp_max", "wind_speed")
@@ -24,11 +25,13 @@ def is_json_object(text: Column) -> Column:
 
 
 def decode(records: DataFrame) -> DataFrame:
-    """Add ``__text`` (UTF-8 value), ``__ok`` (parses as an object) and ``__env``."""
+    """Add ``__ok`` (the UTF-8 value parses as one object) and ``__env`` (the envelope)."""
     text = F.col("value").cast("string")
-    return (records.withColumn("__text", text)
-            .withColumn("__ok", F.coalesce(is_json_object(F.col("__text")), F.lit(False)))
-            .withColumn("__env", F.from_json(F.col("__text"), ENVELOPE)))
+    if not records.isStreaming:
+        records = spread(records)
+    return evaluate_once(records,
+                         __ok=F.coalesce(is_json_object(text), F.lit(False)),
+                         __env=F.from_json(text, ENVELOPE))
 
 
 def reading_columns(env: Column) -> list[Column]:
