@@ -70,3 +70,10 @@ def in_int_list(col: Column | str, items: str) -> Column:
     """Whether an integer column equals an item of a comma-separated list; NULL never does."""
     values = [int(v.strip()) for v in str(items).split(",") if v.strip()]
     return _c(col).isNotNull() & _c(col).isin(values)
+
+
+def register_sql_functions(spark) -> None:
+    """Expose the unit conversion to SQL users as ``kelvin_to_celsius(k)``."""
+    spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION kelvin_to_celsius(k DOUBLE) "
+              "RETURNS DOUBLE RETURN CAST(ROUND(CAST(k AS DECIMAL(38, 10)) - 273.15, 2) "
+              "AS DOUBLE)")

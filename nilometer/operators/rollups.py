@@ -156,3 +156,9 @@ def hourly_history(readings: DataFrame, governorate: str, n: int = 24) -> DataFr
     """The newest ``n`` hourly buckets of one governorate (exact name)."""
     one = readings.where(F.col("governorate") == F.lit(governorate))
     return weather_hourly(one).orderBy(F.desc("bucket")).limit(int(n))
+
+
+def upsert_rollup(spark, path: str, rows: DataFrame) -> None:
+    """Replace the recomputed buckets in the stored rollup; other buckets stay as they are."""
+    from nilometer.operators import incremental as inc
+    inc.upsert_table(spark, path, rows, KEYS, "bucket", sort_cols=["bucket", "governorate"])

@@ -152,3 +152,9 @@ def stream_health_check(spark, root, as_of=HEALTH_AS_OF) -> DataFrame:
         "low_coverage", "low_volume", "suspicious_temperature",
         ((F.col("recent_messages") >= 1) & (F.col("partitions_seen") == EXPECTED_PARTITIONS)
          & (F.col("recent_rows") >= 1)).alias("healthy"))
+
+
+def routing_summary(spark, root) -> DataFrame:
+    """Per broker partition: label, member governorates of the catalog and their count."""
+    good, _ = catalog.route_locations(_table(spark, root, "locations"))
+    return catalog.routing_summary(good)

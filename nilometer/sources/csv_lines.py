@@ -158,3 +158,31 @@ def csv_rejects(lines: DataFrame) -> DataFrame:
 def loaded_file_names(lines: DataFrame, dataset: str) -> DataFrame:
     """File names a load of ``lines`` reads, recorded so the next run skips them."""
     return dataset_files(lines, dataset).select("file_name").distinct()
+
+
+def read_csv_files(spark, path: str, dataset: str, schema, as_of) -> tuple[DataFrame, DataFrame]:
+    """Read export files directly with the CSV source, selected by name pattern.
+
+    Columns bind by position to ``schema`` (the bronze schema without the load
+    stamp); a header line is skipped, ``"`` quotes, empty fields are NULL.
+    Lines that do not parse land in ``_corrupt_record`` and are returned as
+    the rejected set; the corrupt-record column is materialized with the rows
+    before the split, as Spark requires.
+    """
+    from pyspark.sql import types as T
+    with_corrupt = T.StructType(list(schema.fields)
+                                + [T.StructField("_corrupt_record", T.StringType())])
+    raw = (spark.read.schema(with_corrupt)
+           .option("header", "true").option("quote", '"').option("escape", '"')
+           .option("nullValue", "").option("mode", "PERMISSIVE")
+           .option("columnNameOfCorruptRecord", "_corrupt_record")
+           .option("pathGlobFilter", f"*{dataset}*.csv")
+           .csv(path)
+           .withColumn("file_path", F.col("_metadata.file_path"))
+           .persist())
+    stamp = F.lit(str(as_of)).cast("timestamp_ntz").alias("load_timestamp")
+    good = raw.where(F.col("_corrupt_record").isNull()).select(
+        *[f.name for f in schema.fields], stamp, "file_path")
+    rejected = raw.where(F.col("_corrupt_record").isNotNull()).select(
+        "file_path", F.col("_corrupt_record").alias("line"))
+    return good, rejected

@@ -119,3 +119,22 @@ def broker_sink_options(servers: str, topic: str) -> dict[str, str]:
     """Producer options: all replicas acknowledge, gzip, five retries."""
     return {"kafka.bootstrap.servers": servers, "topic": topic, "kafka.acks": "all",
             "kafka.compression.type": "gzip", "kafka.retries": "5"}
+
+
+def broker_stream(spark, servers: str, topic: str, starting: str = "latest",
+                  max_offsets: int | None = 100):
+    """Subscribe to the broker topic as a stream of records (needs the Kafka connector)."""
+    return (spark.readStream.format("kafka")
+            .options(**broker_source_options(servers, topic, starting, max_offsets)).load())
+
+
+class JdbcAppend:
+    """``foreachBatch`` sink appending each non-empty micro-batch to a database table."""
+
+    def __init__(self, url: str, table: str, properties: dict[str, str] | None = None):
+        self.url, self.table, self.properties = url, table, dict(properties or {})
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        batch.write.mode("append").jdbc(self.url, self.table, properties=self.properties)
