@@ -47,13 +47,14 @@ def keep_newest(df: DataFrame, keys: list[str], stamp: str, tie_break: list[str]
             .filter(F.col("__rn") == 1).drop("__rn"))
 
 
-def _silver(bronze: DataFrame, dataset: str, time_col: Column, time_name: str,
-            renames: dict[str, str], as_of) -> DataFrame:
-    measures = list(renames.values())
-    extra = [c for c in bronze.columns
-             if c not in renames and c not in ("city", "date", "datetime", "load_timestamp",
-                                               "year", "mo", "dy", "hr", "file_id",
-                                               "line_number")]
+_NOT_MEASURES = ("city", "date", "datetime", "load_timestamp", "year", "mo", "dy", "hr",
+                 "file_id", "line_number", "file_path")
+
+
+def _clean(bronze: DataFrame, dataset: str, time_col: Column, time_name: str,
+           renames: dict[str, str]) -> tuple[DataFrame, list[str]]:
+    """Normalized, renamed rows with a governorate and a time (before de-duplication)."""
+    extra = [c for c in bronze.columns if c not in renames and c not in _NOT_MEASURES]
     clean = (bronze
              .select(normalize_governorate("city", dataset).alias("governorate"),
                      time_col.alias(time_name),
@@ -61,12 +62,40 @@ def _silver(bronze: DataFrame, dataset: str, time_col: Column, time_name: str,
                      *[F.col(c) for c in extra],
                      F.col("load_timestamp").cast("timestamp_ntz").alias("load_timestamp"))
              .dropna(subset=["governorate", time_name]))
+    return clean, extra
+
+
+def _silver(bronze: DataFrame, dataset: str, time_col: Column, time_name: str,
+            renames: dict[str, str], as_of) -> DataFrame:
+    measures = list(renames.values())
+    clean, extra = _clean(bronze, dataset, time_col, time_name, renames)
     newest = keep_newest(clean, ["governorate", time_name], "load_timestamp",
                          measures + extra)
     return newest.select("governorate", time_name, *measures, *extra, "load_timestamp",
                          as_timestamp_ntz(as_of).alias("transform_timestamp"))
 
 
+_SILVER_TIME = {
+    "weather": (lambda: F.col("date").cast("date"), "date", WEATHER_RENAMES),
+    "air_pollution": (lambda: F.col("datetime").cast("timestamp_ntz"), "datetime",
+                      AIR_RENAMES),
+    "solar_energy": (lambda: timestamp_from_parts("year", "mo", "dy", "hr"), "datetime",
+                     SOLAR_RENAMES),
+}
+
+
+def governorate_names(bronze: DataFrame, dataset: str) -> DataFrame:
+    """Distinct governorates the dataset's silver table holds, without building it.
+
+    Silver keeps one row per key of the cleaned rows, so its set of names is the
+    set among cleaned rows: a hash aggregate on one column instead of the
+    de-duplication shuffle of every measure.
+    """
+    time_fn, time_name, renames = _SILVER_TIME[dataset]
+    clean, _ = _clean(bronze, dataset, time_fn(), time_name, renames)
+    return clean.select("governorate").distinct()
+
+
 def silver_weather(bronze: DataFrame, as_of) -> DataFrame:
     """Clean daily weather: one row per (governorate, date), newest load wins."""
     return _silver(bronze, "weather", F.col("date").cast("date"), "date",
@@ -115,7 +144,11 @@ def all_governorates(*silver: DataFrame) -> DataFrame:
 
 
 def dim_governorate(*silver: DataFrame, as_of) -> DataFrame:
-    """Governorate dimension: dense key in code-point order of name, region, stamps."""
+    """Governorate dimension: dense key in code-point order of name, region, stamps.
+
+    ``silver`` are the silver tables, or any frames with their ``governorate``
+    values (such as :func:`governorate_names`).
+    """
     names = all_governorates(*silver).withColumnRenamed("governorate", "governorate_name")
     keyed = global_number(names, [F.col("governorate_name").asc()], "governorate_key")
     stamp = as_timestamp_ntz(as_of)

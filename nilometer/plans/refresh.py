@@ -67,14 +67,18 @@ class Warehouse:
             if not inc.path_exists(self.spark, self.p("bronze", name)):
                 df.write.mode("overwrite").parquet(self.p("bronze", name))
 
-    def land(self, listing: DataFrame) -> DataFrame:
-        """Record incoming CSV files not yet landed (and copy them when they exist)."""
+    def land(self, listing: DataFrame, landing_root: str | None = None) -> DataFrame:
+        """Record incoming CSV files not yet landed; with ``landing_root``, also copy them
+        there (executor-side, never overwriting)."""
         landed = self.read("landed_files")
         full = listing if landed is None else listing.unionByName(
             landed.select(*listing.columns))
         plan = landing.new_files(full)
         uploaded = listing.join(plan.select("file_name", "path"), ["file_name", "path"],
                                 "left_semi").withColumn("store", F.lit("landed"))
+        if landing_root:
+            landing.copy_files(plan, landing_root).write.mode("append").parquet(
+                self.p("upload_log"))
         inc.append_table(uploaded, self.p("landed_files"))
         return plan
 
@@ -165,13 +169,13 @@ class Warehouse:
 
 def refresh(spark: SparkSession, warehouse_dir: str, bronze: dict[str, DataFrame],
             listing: DataFrame | None, lines: DataFrame | None, as_of: str,
-            full: bool = False) -> DataFrame:
+            full: bool = False, landing_root: str | None = None) -> DataFrame:
     """One refresh run; returns the row count of every written table."""
     use_utc(spark)
     w = Warehouse(spark, warehouse_dir)
     w.seed_bronze(bronze)
     if listing is not None:
-        w.land(listing)
+        w.land(listing, landing_root)
     if lines is not None:
         w.load_bronze(lines, as_of)
     w.upsert_silver(as_of, full)

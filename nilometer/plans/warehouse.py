@@ -46,8 +46,9 @@ def build_gold(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> Go
     sa = wh.silver_air_pollution(b["air_pollution"], as_of)
     ss = wh.silver_solar_energy(b["solar_energy"], as_of)
     dd = wh.dim_date(spark, as_of)
+    names = [wh.governorate_names(b[d], d) for d in ("weather", "air_pollution", "solar_energy")]
     # Small and read by all three facts and their reject sets: materialize once.
-    dg = cut_lineage(wh.dim_governorate(sw, sa, ss, as_of=as_of))
+    dg = cut_lineage(wh.dim_governorate(*names, as_of=as_of))
     fw, rw = wh.fact_weather(sw, dg, dd, as_of)
     fa, ra = wh.fact_air_pollution(sa, dg, dd, as_of)
     fs, rs = wh.fact_solar_energy(ss, dg, dd, as_of)

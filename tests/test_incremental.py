@@ -81,3 +81,36 @@ def test_refresh_rerun_changes_nothing(spark, sf001):
                                         "2025-04-03 00:00:00", full=True).collect()}
     assert full == first
     assert os.path.basename(folder).startswith("nilometer-test-")
+
+
+def test_rollup_refresh_upsert_equals_full_rollup(spark, sf001):
+    from nilometer.operators import rollups as U
+    readings = spark.read.parquet(f"{sf001}/weather_readings.parquet")
+    path = f"{shared_dir(spark)}/nilometer-test-rollup-{uuid.uuid4().hex[:8]}"
+    old = readings.where(F.col("timestamp") < F.lit("2025-12-31 21:00:00").cast("timestamp"))
+    U.upsert_rollup(spark, path, U.weather_hourly(old))
+    U.upsert_rollup(spark, path, U.refresh_hourly_rollup(readings, "2026-01-01 00:00:00"))
+    stored = spark.read.parquet(path).drop(inc.PART)
+    want = U.weather_hourly(readings.where(
+        F.col("timestamp") < F.lit("2025-12-31 23:00:00").cast("timestamp")))
+    assert sorted(tuple(r) for r in stored.collect()) == \
+        sorted(tuple(r) for r in want.select(*stored.columns).collect())
+
+
+def test_copy_files_never_overwrites(spark, tmp_path):
+    from nilometer.sources.landing import copy_files
+    src = tmp_path / "incoming"
+    src.mkdir()
+    (src / "weather_a.csv").write_text("a\n1\n")
+    dest = tmp_path / "landed"
+    (dest / "bronze").mkdir(parents=True)
+    (dest / "bronze" / "weather_b.csv").write_text("keep\n")
+    (src / "weather_b.csv").write_text("new\n")
+    plan = spark.createDataFrame(
+        [("weather_a.csv", str(src / "weather_a.csv"), "bronze/weather_a.csv"),
+         ("weather_b.csv", str(src / "weather_b.csv"), "bronze/weather_b.csv")],
+        "file_name string, path string, target_name string")
+    status = {r[0]: r[1] for r in copy_files(plan, str(dest)).collect()}
+    assert status == {"weather_a.csv": "copied", "weather_b.csv": "exists"}
+    assert (dest / "bronze" / "weather_a.csv").read_text() == "a\n1\n"
+    assert (dest / "bronze" / "weather_b.csv").read_text() == "keep\n"
