@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from nilometer.functions.numbering import global_number
+from nilometer.session import cut_lineage
 
 HOT_DAY_CELSIUS = 30.0
 
@@ -92,12 +93,14 @@ def solar_potential(fact_solar: DataFrame, dim_gov: DataFrame) -> DataFrame:
                 F.max("day_peak_uv").alias("peak_uv_index")))
 
 
-def _rank_nullable(df: DataFrame, col: str, out: str, descending: bool) -> DataFrame:
-    """SQL ``rank()`` over ``col`` (ties share the smallest rank); NULL values get NULL."""
+def _rank_nullable(df: DataFrame, key: str, col: str, out: str, descending: bool
+                   ) -> DataFrame:
+    """``(key, out)``: SQL ``rank()`` over ``col`` (ties share the smallest rank) for
+    non-NULL values; rows with NULL get no rank. ``df`` must be materialized."""
     order = F.col(col).desc() if descending else F.col(col).asc()
-    ranked = global_number(df.where(F.col(col).isNotNull()), [order], out, method="rank")
-    nulls = df.where(F.col(col).isNull()).withColumn(out, F.lit(None).cast("int"))
-    return ranked.unionByName(nulls)
+    ranked = global_number(df.select(key, col).where(F.col(col).isNotNull()), [order], out,
+                           method="rank", materialize=False)
+    return ranked.select(key, out)
 
 
 def governorate_comparison(fact_weather: DataFrame, fact_air: DataFrame,
@@ -114,10 +117,15 @@ def governorate_comparison(fact_weather: DataFrame, fact_air: DataFrame,
     solar = per_key(fact_solar, "datetime", "all_sky_surface_uv_index", "avg_uv_index")
     joined = (weather.join(air, "governorate_key", "full_outer")
               .join(solar, "governorate_key", "full_outer"))
-    named = _with_governorate(joined, dim_gov, "governorate_name").drop("governorate_key")
-    ranked = _rank_nullable(named, "avg_temperature", "temperature_rank", True)
-    ranked = _rank_nullable(ranked, "avg_aqi", "aqi_rank", False)
-    ranked = _rank_nullable(ranked, "avg_uv_index", "uv_rank", True)
-    return ranked.select("governorate_name", "avg_temperature", "avg_aqi", "avg_uv_index",
-                         "temperature_rank", "aqi_rank", "uv_rank")
+    # One row per governorate, read by the three rankings: materialize once.
+    named = cut_lineage(_with_governorate(joined, dim_gov, "governorate_name")
+                        .drop("governorate_key"))
+    key = "governorate_name"
+    out = named
+    for col, rank, desc in (("avg_temperature", "temperature_rank", True),
+                            ("avg_aqi", "aqi_rank", False),
+                            ("avg_uv_index", "uv_rank", True)):
+        out = out.join(_rank_nullable(named, key, col, rank, desc), key, "left")
+    return out.select("governorate_name", "avg_temperature", "avg_aqi", "avg_uv_index",
+                      "temperature_rank", "aqi_rank", "uv_rank")
 

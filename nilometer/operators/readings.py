@@ -89,12 +89,19 @@ def is_extreme(t: Column, wind: Column, cond: Column) -> Column:
                       F.lit(False))
 
 
+def alerting(readings: DataFrame) -> DataFrame:
+    """Readings with extreme temperature, strong wind or severe weather.
+
+    Stateless, so it also runs on a stream of parsed readings.
+    """
+    return readings.where(is_extreme(F.col("main_temp"), F.col("wind_speed"),
+                                     F.col("weather_main")))
+
+
 def extreme_alerts(readings: DataFrame, start, end, pattern: str, limit: int = 50
                    ) -> DataFrame:
     """The newest alerting readings, newest first (a top-k, planned as one ordered take)."""
-    sel = dashboard_selection(readings, start, end, pattern)
-    alerts = sel.where(is_extreme(F.col("main_temp"), F.col("wind_speed"),
-                                  F.col("weather_main")))
+    alerts = alerting(dashboard_selection(readings, start, end, pattern))
     return (alerts.orderBy(F.desc("recorded_at"), F.desc("timestamp"), F.asc("governorate"))
             .limit(int(limit))
             .select("governorate", F.col("main_temp").alias("temperature"), "wind_speed",
@@ -233,10 +240,14 @@ def series_summary(readings: DataFrame, start, end, pattern: str) -> DataFrame:
         F.sum(t).alias("total"))
 
 
-def metric_series(readings: DataFrame, start, end, pattern: str) -> DataFrame:
+def metric_series(readings: DataFrame, start, end, pattern: str, metric: str = "main_temp"
+                  ) -> DataFrame:
+    """Time-ordered points of one measure, one series per governorate."""
+    if metric not in METRICS:
+        raise ValueError(f"unknown metric {metric!r}; expected one of {METRICS}")
     return (dashboard_selection(readings, start, end, pattern)
             .select(F.col("recorded_at").alias("time"), F.col("governorate").alias("metric"),
-                    F.col("main_temp").alias("value"))
+                    F.col(metric).cast("double").alias("value"))
             .orderBy("time"))
 
 

@@ -138,8 +138,12 @@ def one_row(*parts: DataFrame) -> DataFrame:
     return union.agg(*[F.max(c).alias(c) for c in union.columns])
 
 
-def stream_health_check(spark, root, as_of=HEALTH_AS_OF) -> DataFrame:
-    """Messages flowing, partitions present, readings present and fresh, quality flags."""
+def stream_health_check(spark, root, as_of=HEALTH_AS_OF, findings_path: str | None = None
+                        ) -> DataFrame:
+    """Messages flowing, partitions present, readings present and fresh, quality flags.
+
+    With ``findings_path`` the row is also appended there, stamped with ``as_of``.
+    """
     from nilometer.plans.monitoring import require_readings
     stored = require_readings(spark, root)
     live = liveness(_table(spark, root, "weather_messages"), as_of).drop("healthy")
@@ -147,11 +151,15 @@ def stream_health_check(spark, root, as_of=HEALTH_AS_OF) -> DataFrame:
     qual = R.stream_quality(stored, as_of).select("low_coverage", "low_volume",
                                                   "suspicious_temperature")
     merged = one_row(live, fresh, qual)
-    return merged.select(
+    report = merged.select(
         "recent_messages", "partitions_seen", "recent_rows", "newest_timestamp",
         "low_coverage", "low_volume", "suspicious_temperature",
         ((F.col("recent_messages") >= 1) & (F.col("partitions_seen") == EXPECTED_PARTITIONS)
          & (F.col("recent_rows") >= 1)).alias("healthy"))
+    if findings_path:
+        report.withColumn("checked_at", R.ts_lit(as_of)).write.mode("append") \
+            .parquet(findings_path)
+    return report
 
 
 def routing_summary(spark, root) -> DataFrame:

@@ -159,9 +159,12 @@ def governorate_comparison(spark: SparkSession, root: str, year: int | None = No
 # --- data tests ----------------------------------------------------------------
 
 def _gold_tables(g: Gold) -> dict[str, DataFrame]:
+    """The gold tables for the data tests; each is read by several tests, so the facts
+    are persisted (memory, spilling to disk) for the job instead of rebuilt per test."""
     return {"dim_governorate": g.dim_governorate, "dim_date": g.dim_date,
-            "fact_weather": g.fact_weather, "fact_air_pollution": g.fact_air_pollution,
-            "fact_solar_energy": g.fact_solar_energy}
+            "fact_weather": g.fact_weather.persist(),
+            "fact_air_pollution": g.fact_air_pollution.persist(),
+            "fact_solar_energy": g.fact_solar_energy.persist()}
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
