@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from nilometer.functions.numbering import global_number
 from nilometer.session import cut_lineage
@@ -39,16 +39,17 @@ def annual_means(fact_weather: DataFrame, dim_gov: DataFrame) -> DataFrame:
 def year_over_year(fact_weather: DataFrame, dim_gov: DataFrame) -> DataFrame:
     """Annual mean per governorate and its change from the previous calendar year.
 
-    The previous year is matched by an equi-join on ``year - 1`` so a missing
-    year gives NULL instead of bridging to an older one.
+    The previous row of the governorate's years is used only when it is exactly
+    ``year - 1``, so a gap year gives NULL instead of bridging to an older one. The
+    window holds one governorate's annual rows (bounded by the number of years).
     """
     annual = annual_means(fact_weather, dim_gov)
-    prev = annual.select("governorate_name", (F.col("year") + 1).alias("year"),
-                         F.col("avg_temperature").alias("__prev"))
-    return (annual.join(prev, ["governorate_name", "year"], "left")
-            .select("governorate_name", F.col("year").cast("int"), "day_count",
-                    "avg_temperature",
-                    (F.col("avg_temperature") - F.col("__prev")).alias("change")))
+    w = Window.partitionBy("governorate_name").orderBy("year")
+    prev_year, prev_mean = F.lag("year").over(w), F.lag("avg_temperature").over(w)
+    return annual.select(
+        "governorate_name", F.col("year").cast("int"), "day_count", "avg_temperature",
+        F.when(prev_year == F.col("year") - 1, F.col("avg_temperature") - prev_mean)
+        .alias("change"))
 
 
 def climate_trend(fact_weather: DataFrame, dim_gov: DataFrame) -> DataFrame:

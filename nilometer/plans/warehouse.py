@@ -159,12 +159,16 @@ def governorate_comparison(spark: SparkSession, root: str, year: int | None = No
 # --- data tests ----------------------------------------------------------------
 
 def _gold_tables(g: Gold) -> dict[str, DataFrame]:
-    """The gold tables for the data tests; each is read by several tests, so the facts
-    are persisted (memory, spilling to disk) for the job instead of rebuilt per test."""
-    return {"dim_governorate": g.dim_governorate, "dim_date": g.dim_date,
-            "fact_weather": g.fact_weather.persist(),
-            "fact_air_pollution": g.fact_air_pollution.persist(),
-            "fact_solar_energy": g.fact_solar_energy.persist()}
+    """The gold tables for the data tests. Each fact is read by several tests, so only
+    its tested columns are persisted (memory, spilling to disk) for the job instead of
+    rebuilding the fact per test."""
+    facts = {"fact_weather": (g.fact_weather, "weather_key", "date"),
+             "fact_air_pollution": (g.fact_air_pollution, "air_pollution_key", "datetime"),
+             "fact_solar_energy": (g.fact_solar_energy, "solar_energy_key", "datetime")}
+    tables = {"dim_governorate": g.dim_governorate, "dim_date": g.dim_date}
+    for name, (df, key, time_col) in facts.items():
+        tables[name] = df.select(key, "governorate_key", "date_key", time_col).persist()
+    return tables
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
