@@ -20,7 +20,8 @@ def date_key(d: Column | str) -> Column:
     return F.date_format(_c(d), "yyyyMMdd").cast("int")
 
 
-# Text written for a NULL part of a surrogate key.
+# Text written for a NULL part of a surrogate key (the sentinel of the widely used
+# surrogate-key macro, so keys stay comparable with warehouses built with it).
 KEY_NULL_SENTINEL = "_dbt_utils_surrogate_key_null_"
 
 

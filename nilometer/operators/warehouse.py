@@ -2,8 +2,8 @@
 
 Silver keeps one clean row per place and time; gold is a star schema of a
 calendar and a governorate dimension shared by three facts. All models are
-lazy plans; the dimension joins broadcast the small side only when its size
-has been checked.
+lazy plans. The calendar has a fixed size and is broadcast; the governorate
+dimension is broadcast by the planner only when its measured size allows.
 """
 
 from __future__ import annotations
@@ -19,10 +19,6 @@ from nilometer.functions.numbering import global_number
 from nilometer.reference_data import CALENDAR_END, CALENDAR_START
 from nilometer.schemas import AIR_RENAMES, SOLAR_RENAMES, WEATHER_RENAMES
 
-# Rows of a dimension below which it is broadcast to every join task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
 def as_timestamp_ntz(value) -> Column:
     """A zoneless timestamp literal (or pass a Column through)."""
     if isinstance(value, Column):
@@ -30,11 +26,6 @@ def as_timestamp_ntz(value) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only if a count proves it small; otherwise leave the join shuffled."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def keep_newest(df: DataFrame, keys: list[str], stamp: str, tie_break: list[str]) -> DataFrame:
     """One row per key: the newest ``stamp``; ties broken by ``tie_break`` descending.
 

@@ -79,6 +79,7 @@ class IngestBatch:
         if self._base is None:
             self._base = id_base(spark, self.table_path)
         checked = checked_messages(batch).persist()
+        cached = [checked]
         try:
             self._quarantine(checked, batch_id)
             valid = checked.where(F.col("reason").isNull()).drop("__ok", "reason")
@@ -95,7 +96,9 @@ class IngestBatch:
             stored = (read_readings(spark, self.table_path)
                       .where(F.col(EVENT_DATE).between(F.lit(span["lo"]), F.lit(span["hi"])))
                       .select(*KEY))
-            fresh = first_per_key(valid).join(stored, KEY, "left_anti")
+            # Read three times by the numbering (range sample, counts, rows).
+            fresh = first_per_key(valid).join(stored, KEY, "left_anti").persist()
+            cached.append(fresh)
             numbered = global_number(fresh, [F.col("broker_timestamp"), F.col("partition"),
                                              F.col("offset")], "__pos",
                                      materialize=False)
@@ -111,7 +114,8 @@ class IngestBatch:
                 m.apply(spark, appended, span["newest"], batch_id)
             self._metrics(appended, batch_id)
         finally:
-            checked.unpersist()
+            for df in cached:
+                df.unpersist()
 
     def _quarantine(self, checked: DataFrame, batch_id: int) -> None:
         bad = checked.where(F.col("reason").isNotNull()).select(

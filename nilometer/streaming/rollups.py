@@ -84,7 +84,7 @@ class RollupMaintainer:
                          - F.make_dt_interval(secs=F.lit(self.horizon.total_seconds())))
             end = U.bucket_of("timestamp", self.width) + F.expr(f"INTERVAL {self.width}")
             rows = rows.where(end > watermark)
-        batch_parts = cut_lineage(U.rollup_partials(rows, self.granularity))
+        batch_parts = U.rollup_partials(rows, self.granularity)
         months = batch_parts.select(F.date_format("bucket", "yyyy-MM").alias("month")) \
             .distinct()
         stored = spark.read.parquet(f"{self.path}/partials").join(months, "month",
