@@ -39,13 +39,27 @@ def ts_minus(value, delta: timedelta) -> Column:
     return ts_lit(_ts(value) - delta)
 
 
+def prune_days(df: DataFrame, col: str, lo=None, hi=None) -> DataFrame:
+    """On a table partitioned by ``event_date`` (the UTC day of ``timestamp``), add the
+    day bounds of a ``timestamp`` range so whole partitions are skipped."""
+    if col != "timestamp" or "event_date" not in df.columns:
+        return df
+    if lo is not None:
+        df = df.where(F.col("event_date") >= F.lit(_ts(lo).date()))
+    if hi is not None:
+        df = df.where(F.col("event_date") <= F.lit(_ts(hi).date()))
+    return df
+
+
 def time_range(df: DataFrame, col: str, start, end) -> DataFrame:
     """Rows with ``start <= col <= end``; NULL times never qualify."""
+    df = prune_days(df, col, start, end)
     return df.where(F.col(col).between(ts_lit(start), ts_lit(end)))
 
 
 def trailing(df: DataFrame, col: str, as_of, interval: timedelta) -> DataFrame:
     """Rows with ``col > as_of - interval``; no upper bound, as the live panels select."""
+    df = prune_days(df, col, _ts(as_of) - interval)
     return df.where(F.col(col) > ts_minus(as_of, interval))
 
 
@@ -396,6 +410,4 @@ def apply_retention(readings: DataFrame, as_of, days: int = 90) -> DataFrame:
     """
     cutoff = (_ts(as_of) - timedelta(days=int(days))).replace(hour=0, minute=0, second=0,
                                                               microsecond=0)
-    if "event_date" in readings.columns:
-        readings = readings.where(F.col("event_date") >= F.lit(cutoff.date()))
-    return readings.where(F.col("timestamp") >= ts_lit(cutoff))
+    return prune_days(readings, "timestamp", cutoff).where(F.col("timestamp") >= ts_lit(cutoff))

@@ -12,7 +12,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from nilometer.operators.readings import _ts, ts_lit
+from nilometer.operators.readings import _ts, prune_days, ts_lit
 
 # (output, source column, aggregate) of each rollup; "mean" aggregates ignore NULLs.
 HOURLY = (("avg_temperature", "main_temp", "mean"),
@@ -120,7 +120,8 @@ def refresh_rollup(readings: DataFrame, granularity: str, as_of,
     """
     lo, hi = refresh_window(as_of, start, end)
     width = timedelta(hours=1) if granularity == "hour" else timedelta(days=1)
-    rows = readings.where((F.col("timestamp") >= ts_lit(lo)) & (F.col("timestamp") < ts_lit(hi)))
+    rows = prune_days(readings, "timestamp", lo, hi).where(
+        (F.col("timestamp") >= ts_lit(lo)) & (F.col("timestamp") < ts_lit(hi)))
     _, spec = WIDTHS[granularity]
     out = finalize(rollup_partials(rows, granularity), spec)
     return out.where((F.col("bucket") >= ts_lit(lo))
@@ -146,7 +147,8 @@ def minute_trend(readings: DataFrame) -> DataFrame:
 
 def temperature_heatmap(readings: DataFrame, start, end) -> DataFrame:
     """Governorate x UTC hour grid of mean temperature over ``start <= timestamp <= end``."""
-    rows = readings.where(F.col("timestamp").between(ts_lit(start), ts_lit(end)))
+    rows = prune_days(readings, "timestamp", start, end).where(
+        F.col("timestamp").between(ts_lit(start), ts_lit(end)))
     return (rows.groupBy(bucket_of("timestamp", "1 hour").alias("bucket"), "governorate")
             .agg(F.avg("main_temp").alias("avg_temperature"),
                  F.count(F.lit(1)).alias("reading_count")))

@@ -4,6 +4,7 @@ keep-newest is limited before the shuffle, and no Python evaluation appears."""
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 import pytest
 
@@ -44,3 +45,17 @@ def test_no_python_evaluation(spark, sf001, job):
 
 def test_plans_use_data_folder(sf001):
     assert os.path.isdir(sf001)
+
+
+def test_day_partitions_pruned(spark, sf001, tmp_path):
+    from nilometer.operators import readings as R
+    from nilometer.streaming.ingest import init_readings_table
+    path = str(tmp_path / "readings")
+    init_readings_table(spark.read.parquet(f"{sf001}/weather_readings.parquet"), path)
+    table = spark.read.parquet(path)
+    df = R.readings_in_range(table, "2026-01-01 00:00:00", timedelta(hours=6))
+    p = plan(df)
+    assert "PartitionFilters: [isnotnull(event_date" in p and "2025-12-31" in p
+    assert df.count() == R.readings_in_range(
+        spark.read.parquet(f"{sf001}/weather_readings.parquet"), "2026-01-01 00:00:00",
+        timedelta(hours=6)).count()
