@@ -541,6 +541,123 @@ FROM (SELECT count(*) FILTER (WHERE timestamp > {_TS} '2025-12-31 22:59:30+00'
       FROM weather_messages)"""
 
 
+# --- broker messages ------------------------------------------------------------------
+
+_ROUNDED = ("main_temp", "main_feels_like", "main_temp_min", "main_temp_max", "wind_speed")
+_LIMITS = {"governorate": 50, "weather_main": 50, "base": 50, "weather_description": 100,
+           "location_name": 100, "weather_icon": 10, "sys_country": 2}
+
+
+def _json_value(doc: str, path: str, kind: str) -> str:
+    t = f"json_type({doc}, '{path}')"
+    if kind == "string":
+        return (f"CASE WHEN {t} = 'VARCHAR' THEN json_extract_string({doc}, '{path}') "
+                f"WHEN {t} IN ('NULL') OR {t} IS NULL THEN NULL "
+                f"ELSE CAST(json_extract({doc}, '{path}') AS VARCHAR) END")
+    if kind == "double":
+        return (f"CASE WHEN {t} IN ('DOUBLE', 'UBIGINT', 'BIGINT') "
+                f"THEN CAST(json_extract({doc}, '{path}') AS DOUBLE) END")
+    sql_type = "INTEGER" if kind == "int" else "BIGINT"
+    return (f"CASE WHEN {t} IN ('UBIGINT', 'BIGINT') "
+            f"THEN TRY_CAST(json_extract({doc}, '{path}') AS {sql_type}) END")
+
+
+def _kind(dtype) -> str:
+    return {"DoubleType()": "double", "IntegerType()": "int", "LongType()": "long"}.get(
+        repr(dtype), "string")
+
+
+def _reading_select(doc: str) -> str:
+    from nilometer.schemas import OBSERVATION_FIELDS
+    cols = [f"{_json_value(doc, '$.governorate', 'string')} AS governorate",
+            f"{_json_value(doc, '$.partition', 'int')} AS kafka_partition",
+            f"to_timestamp({_json_value(doc, '$.timestamp', 'long')}) AS timestamp"]
+    for name, dtype in OBSERVATION_FIELDS:
+        v = _json_value(doc, f"$.data.{name}", _kind(dtype))
+        if name in _ROUNDED:
+            v = f"CAST(round(CAST({v} AS DECIMAL(38, 10)), 2) AS DOUBLE)"
+        out = {"id": "location_id", "name": "location_name"}.get(name, name)
+        cols.append(f"{v} AS {out}")
+    rec = _json_value(doc, "$.data.recorded_at", "string")
+    cols.append(f"timezone('UTC', try_strptime({rec}, '%Y-%m-%d %H:%M:%S')) AS recorded_at")
+    return ",\n       ".join(cols)
+
+
+_DOC = "v"
+_PARSED = f"""parsed AS (
+  SELECT partition, "offset", timestamp AS broker_timestamp, {_DOC},
+         coalesce({_DOC} IS NOT NULL AND json_valid({_DOC})
+                  AND CASE WHEN json_valid({_DOC}) THEN json_type({_DOC}) END = 'OBJECT', false)
+           AS ok
+  FROM (SELECT *, try(decode(value)) AS {_DOC} FROM weather_messages)),
+readings AS (
+  SELECT partition, "offset", broker_timestamp, ok,
+         {_reading_select(f"CASE WHEN ok THEN {_DOC} END")}
+  FROM parsed)"""
+
+_TOO_LONG = " OR ".join(f"coalesce(length({c}) > {n}, false)" for c, n in _LIMITS.items())
+_CHECKED = f"""{_PARSED},
+checked AS (
+  SELECT *, CASE WHEN NOT ok THEN 'malformed'
+                 WHEN governorate IS NULL THEN 'missing_governorate'
+                 WHEN timestamp IS NULL THEN 'missing_timestamp'
+                 WHEN {_TOO_LONG} THEN 'too_long' END AS reason
+  FROM readings)"""
+
+
+def _message_columns() -> str:
+    from nilometer.schemas import OBSERVATION_NAMES
+    names = [{"id": "location_id", "name": "location_name"}.get(n, n) for n in OBSERVATION_NAMES]
+    return ", ".join(["governorate", "kafka_partition", "timestamp", *names, "recorded_at"])
+
+
+PARSE_MESSAGES_SQL = f"""WITH {_PARSED}
+SELECT partition, "offset", {_message_columns()} FROM readings WHERE ok"""
+
+READING_CONSTRAINTS_SQL = f"""WITH {_CHECKED}
+SELECT partition, "offset", reason FROM checked WHERE reason IS NOT NULL"""
+
+DEDUPE_READINGS_SQL = f"""WITH {_CHECKED},
+firsts AS (
+  SELECT *, row_number() OVER (PARTITION BY governorate, timestamp
+                               ORDER BY broker_timestamp, partition, "offset") AS rn
+  FROM checked WHERE reason IS NULL)
+SELECT {_message_columns()} FROM firsts f
+WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM weather_readings s
+                             WHERE s.governorate = f.governorate
+                               AND s.timestamp = f.timestamp)"""
+
+
+_RESPONSE_PATHS = {
+    "coord_lon": "$.coord.lon", "coord_lat": "$.coord.lat",
+    "weather_id": "$.weather[0].id", "weather_main": "$.weather[0].main",
+    "weather_description": "$.weather[0].description", "weather_icon": "$.weather[0].icon",
+    "base": "$.base", "main_temp": "$.main.temp", "main_feels_like": "$.main.feels_like",
+    "main_temp_min": "$.main.temp_min", "main_temp_max": "$.main.temp_max",
+    "main_pressure": "$.main.pressure", "main_humidity": "$.main.humidity",
+    "main_sea_level": "$.main.sea_level", "main_grnd_level": "$.main.grnd_level",
+    "visibility": "$.visibility", "wind_speed": "$.wind.speed", "wind_deg": "$.wind.deg",
+    "clouds_all": "$.clouds.all", "dt": "$.dt", "sys_type": "$.sys.type", "sys_id": "$.sys.id",
+    "sys_country": "$.sys.country", "sys_sunrise": "$.sys.sunrise",
+    "sys_sunset": "$.sys.sunset", "timezone": "$.timezone", "id": "$.id", "name": "$.name",
+    "cod": "$.cod",
+}
+
+
+def _response_select() -> str:
+    from nilometer.schemas import OBSERVATION_FIELDS
+    return ",\n       ".join(f"{_json_value('body', _RESPONSE_PATHS[n], _kind(t))} AS {n}"
+                             for n, t in OBSERVATION_FIELDS)
+
+
+FLATTEN_RESPONSES_SQL = f"""SELECT response_id, location_name,
+       {_response_select()},
+       strftime(received_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS recorded_at
+FROM api_responses
+WHERE http_status = 200 AND coalesce(json_valid(body), false)
+  AND CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT'"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> reference query."""
     return {
@@ -611,4 +728,8 @@ def reference_sql() -> dict[str, str]:
         "minute_trend": MINUTE_TREND_SQL,
         "temperature_heatmap": TEMPERATURE_HEATMAP_SQL,
         "stream_liveness": STREAM_LIVENESS_SQL,
+        "parse_messages": PARSE_MESSAGES_SQL,
+        "reading_constraints": READING_CONSTRAINTS_SQL,
+        "dedupe_readings": DEDUPE_READINGS_SQL,
+        "flatten_responses": FLATTEN_RESPONSES_SQL,
     }
