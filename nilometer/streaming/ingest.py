@@ -21,11 +21,11 @@ nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from nilometer.functions.numbering import global_number
 from nilometer.operators import incremental as inc
-from nilometer.schemas import READING_COLUMNS
+from nilometer.schemas import READING_COLUMNS, READINGS
 from nilometer.sources.messages import KEY, checked_messages, first_per_key
 
 # Id span reserved for each micro-batch.
@@ -49,9 +49,13 @@ def id_base(spark: SparkSession, path: str) -> int:
     return int(inc.stored_mark(spark, f"{path}/{STATE_DIR}"))
 
 
+STORED = T.StructType(READINGS.fields + [T.StructField(EVENT_DATE, T.DateType())])
+
+
 def read_readings(spark: SparkSession, path: str) -> DataFrame:
-    """The stored readings (with ``event_date``)."""
-    return spark.read.parquet(path)
+    """The stored readings (with ``event_date``), read with the declared schema so an
+    empty table reads as empty."""
+    return spark.read.schema(STORED).parquet(path)
 
 
 class IngestBatch:

@@ -58,8 +58,18 @@ class RollupMaintainer:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("month").parquet(f"{self.path}/partials")
 
+    def _schema(self, spark: SparkSession):
+        from pyspark.sql import types as T
+        from nilometer.schemas import READINGS
+        empty = spark.createDataFrame([], READINGS)
+        fields = U.rollup_partials(empty, self.granularity).schema.fields
+        return T.StructType(fields + [T.StructField("month", T.StringType())])
+
+    def _read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(self._schema(spark)).parquet(f"{self.path}/partials")
+
     def partials(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.path}/partials").drop("month")
+        return self._read(spark).drop("month")
 
     # -- per batch ------------------------------------------------------------------
 
@@ -87,8 +97,7 @@ class RollupMaintainer:
         batch_parts = U.rollup_partials(rows, self.granularity)
         months = batch_parts.select(F.date_format("bucket", "yyyy-MM").alias("month")) \
             .distinct()
-        stored = spark.read.parquet(f"{self.path}/partials").join(months, "month",
-                                                                  "left_semi")
+        stored = self._read(spark).join(months, "month", "left_semi")
         merged = U.merge_partials(stored.drop("month"), batch_parts,
                                   granularity=self.granularity)
         # The merge reads the months it replaces: materialize it before the overwrite.
