@@ -164,3 +164,19 @@ def batch_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
     return spark.read.parquet(metrics_path).select(
         "batch_id", "row_count", "first_id", "last_id",
         F.array_join(F.col("sample"), "\n").alias("sample"))
+
+
+def compact_days(spark: SparkSession, path: str, first_day, last_day) -> None:
+    """Rewrite the day partitions ``first_day..last_day`` of the readings table as one
+    sorted file per day (the ingest appends small files per micro-batch).
+
+    The days are checkpointed before the dynamic-partition overwrite, so the rewrite
+    never reads the files it replaces. Run it between ingest batches, not alongside.
+    """
+    from nilometer.session import cut_lineage
+    days = read_readings(spark, path).where(
+        F.col(EVENT_DATE).between(F.lit(first_day), F.lit(last_day)))
+    rows = cut_lineage(days)
+    (rows.repartition(EVENT_DATE).sortWithinPartitions("governorate", "timestamp")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(EVENT_DATE).parquet(path))

@@ -59,6 +59,9 @@ def test_batches_are_idempotent_and_stored_rows_win(spark, tmp_path):
     assert reasons == ["malformed", "missing_governorate"]
     writer(_batch(spark, [_record(0, 9, "Giza", t0, 5.0)]), 1)   # duplicate in a later batch
     assert ING.read_readings(spark, table).count() == 3
+    before = sorted(tuple(r) for r in ING.read_readings(spark, table).collect())
+    ING.compact_days(spark, table, datetime.date(2026, 1, 1), datetime.date(2026, 1, 1))
+    assert sorted(tuple(r) for r in ING.read_readings(spark, table).collect()) == before
 
 
 def test_closed_buckets_stay_closed(spark, tmp_path):
