@@ -22,8 +22,10 @@ OUTPUT = ["governorate", "source", "period_start", "granularity", "predicted_tem
           "history_points"]
 
 
-def monthly_forecast(silver_weather: DataFrame, months: int = 12) -> DataFrame:
-    """Next ``months`` monthly mean temperatures per governorate."""
+def monthly_forecast(silver_weather: DataFrame, months: int = 12,
+                     until_year: int | None = None) -> DataFrame:
+    """Next ``months`` monthly mean temperatures per governorate, or, with
+    ``until_year``, every month after the governorate's last one up to that year's end."""
     daily = silver_weather.where(F.col("temperature_2m_mean").isNotNull())
     monthly = (daily.groupBy("governorate", F.year("date").alias("y"),
                              F.month("date").alias("m"))
@@ -38,8 +40,11 @@ def monthly_forecast(silver_weather: DataFrame, months: int = 12) -> DataFrame:
         F.coalesce(F.regr_intercept("a", "tf"), F.lit(0.0)).alias("alpha"),
         F.max(F.col("y") * 12 + F.col("m") - 1).alias("last_index"),
         F.count(F.lit(1)).alias("history_points"))
-    steps = trend.select("*", F.explode(F.sequence(F.lit(1), F.lit(int(months))))
-                         .alias("step"))
+    n = (F.lit(int(months)) if until_year is None
+         else F.lit(int(until_year) * 12 + 11) - F.col("last_index"))
+    seq = F.when(n >= 1, F.sequence(F.lit(1), n.cast("int"))).otherwise(
+        F.array().cast("array<int>"))
+    steps = trend.select("*", F.explode(seq).alias("step"))
     idx = F.col("last_index") + F.col("step")
     future = steps.select("governorate", "alpha", "beta", "history_points",
                           F.floor(idx / 12).cast("int").alias("y"),
@@ -93,3 +98,32 @@ def temperature_forecast(silver_weather: DataFrame, readings: DataFrame,
     monthly = monthly_forecast(silver_weather, months).withColumn(
         "period_start", F.col("period_start").cast("timestamp_ntz"))
     return monthly.unionByName(hourly_forecast(readings, hours)).select(*OUTPUT)
+
+
+def monthly_backtest(silver_weather: DataFrame, holdout_year: int) -> DataFrame:
+    """Held-out accuracy of the monthly forecast per governorate.
+
+    The model is fitted on the years before ``holdout_year`` and scored on that
+    year's monthly means, next to the flat mean of the training years as a
+    baseline: months scored, mean absolute error of each, and whether the
+    forecast beat the baseline.
+    """
+    daily = silver_weather.where(F.col("temperature_2m_mean").isNotNull())
+    train = daily.where(F.year("date") < int(holdout_year))
+    actual = (daily.where(F.year("date") == int(holdout_year))
+              .groupBy("governorate", F.month("date").alias("m"))
+              .agg(F.avg("temperature_2m_mean").alias("actual")))
+    last_train = train.groupBy("governorate").agg(F.max(F.year("date")).alias("last_year"))
+    pred = (monthly_forecast(train, until_year=int(holdout_year))
+            .where(F.year("period_start") == int(holdout_year))
+            .select("governorate", F.month("period_start").alias("m"),
+                    "predicted_temperature"))
+    flat = train.groupBy("governorate").agg(F.avg("temperature_2m_mean").alias("flat"))
+    scored = (actual.join(pred, ["governorate", "m"]).join(flat, "governorate")
+              .join(last_train, "governorate"))
+    return scored.groupBy("governorate").agg(
+        F.count(F.lit(1)).alias("months_scored"),
+        F.avg(F.abs(F.col("actual") - F.col("predicted_temperature"))).alias("forecast_mae"),
+        F.avg(F.abs(F.col("actual") - F.col("flat"))).alias("baseline_mae"),
+        F.max("last_year").alias("last_training_year")).withColumn(
+        "beats_baseline", F.col("forecast_mae") < F.col("baseline_mae"))

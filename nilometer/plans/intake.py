@@ -166,3 +166,8 @@ def routing_summary(spark, root) -> DataFrame:
     """Per broker partition: label, member governorates of the catalog and their count."""
     good, _ = catalog.route_locations(_table(spark, root, "locations"))
     return catalog.routing_summary(good)
+
+
+def csv_load_summary(spark, root) -> DataFrame:
+    """Per dataset and incoming file: data lines, loaded lines and rejects by reason."""
+    return csv_lines.load_summary(_table(spark, root, "raw_csv_lines"))

@@ -269,3 +269,10 @@ def temperature_forecast(spark: SparkSession, root: str, months: int = 12, hours
     silver = wh.silver_weather(read_table(spark, root, "bronze_weather"), DEFAULT_AS_OF)
     readings = read_table(spark, root, "weather_readings")
     return forecast.temperature_forecast(silver, readings, months, hours)
+
+
+def forecast_backtest(spark: SparkSession, root: str, holdout_year: int = 2023) -> DataFrame:
+    """Held-out accuracy of the monthly temperature forecast per governorate."""
+    use_utc(spark)
+    silver = wh.silver_weather(read_table(spark, root, "bronze_weather"), DEFAULT_AS_OF)
+    return forecast.monthly_backtest(silver, holdout_year)

@@ -186,3 +186,18 @@ def read_csv_files(spark, path: str, dataset: str, schema, as_of) -> tuple[DataF
     rejected = raw.where(F.col("_corrupt_record").isNotNull()).select(
         "file_path", F.col("_corrupt_record").alias("line"))
     return good, rejected
+
+
+def load_summary(lines: DataFrame) -> DataFrame:
+    """Per dataset and loaded file: data lines, loaded lines and rejected lines by reason."""
+    out = None
+    for dataset in LAYOUTS:
+        parsed = parse_lines(lines, dataset)
+        part = parsed.groupBy("file_id", "file_name").agg(
+            F.count(F.lit(1)).alias("data_lines"),
+            F.count_if(F.col("reason").isNull()).alias("loaded"),
+            F.count_if(F.col("reason") == "field_count").alias("field_count_rejects"),
+            F.count_if(F.col("reason") == "bad_value").alias("bad_value_rejects"))
+        part = part.select(F.lit(dataset).alias("dataset"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -15,7 +15,7 @@ def test_monthly_forecast_beats_flat_mean(spark, sf001):
     test = (silver.where(F.year("date") == 2023)
             .groupBy("governorate", F.month("date").alias("m"))
             .agg(F.avg("temperature_2m_mean").alias("actual")))
-    pred = (forecast.monthly_forecast(train, months=36)
+    pred = (forecast.monthly_forecast(train, until_year=2023)
             .where(F.year("period_start") == 2023)
             .select("governorate", F.month("period_start").alias("m"),
                     "predicted_temperature"))
@@ -36,3 +36,10 @@ def test_hourly_forecast_has_next_hours(spark, sf001):
         F.col("period_start").cast("timestamp") <= F.col("t")).count()
     assert rows == 0
     assert out.count() > 0
+
+
+def test_backtest_scores_held_out_year(spark, sf001):
+    silver = wh.silver_weather(spark.read.parquet(f"{sf001}/bronze_weather.parquet"),
+                               "2025-04-01 00:00:00")
+    out = forecast.monthly_backtest(silver, 2023).collect()
+    assert out and all(r["last_training_year"] < 2023 and r["months_scored"] >= 1 for r in out)
