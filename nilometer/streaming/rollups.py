@@ -117,3 +117,42 @@ def hourly_maintainer(path: str, horizon: timedelta = timedelta(hours=3)) -> Rol
 
 def daily_maintainer(path: str, horizon: timedelta = timedelta(days=3)) -> RollupMaintainer:
     return RollupMaintainer(path, "day", horizon)
+
+
+def windowed_rollup(readings: DataFrame, granularity: str, horizon: timedelta) -> DataFrame:
+    """Streaming form of a rollup over a stream of clean readings (event time
+    ``timestamp``): a watermark of ``horizon``, tumbling windows per governorate, and
+    the rollup columns. In update mode each trigger emits the buckets it changed,
+    with their full aggregate so far; readings of buckets the watermark has closed
+    are dropped by the engine.
+    """
+    width, spec = U.WIDTHS[granularity]
+    delay = f"{int(horizon.total_seconds())} seconds"
+    parts = (readings.withWatermark("timestamp", delay)
+             .groupBy(F.window("timestamp", width).alias("__w"), "governorate")
+             .agg(*U.partial_aggs(spec))
+             .withColumn("bucket", F.col("__w.start")).drop("__w"))
+    return U.finalize(parts, spec)
+
+
+class BucketUpsert:
+    """``foreachBatch`` upsert of emitted buckets into a stored rollup table."""
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def __call__(self, buckets: DataFrame, batch_id: int) -> None:
+        U.upsert_rollup(buckets.sparkSession, self.path, buckets)
+
+
+def start_windowed_rollup(readings_stream: DataFrame, rollup_path: str, checkpoint: str,
+                          granularity: str = "hour", horizon: timedelta = timedelta(hours=3),
+                          available_now: bool = False, trigger_seconds: int = 30):
+    """Keep a stored rollup current from a stream of clean readings, such as the
+    readings table read as a file stream while the ingest appends to it."""
+    writer = (windowed_rollup(readings_stream, granularity, horizon).writeStream
+              .outputMode("update").foreachBatch(BucketUpsert(rollup_path))
+              .option("checkpointLocation", checkpoint))
+    writer = (writer.trigger(availableNow=True) if available_now
+              else writer.trigger(processingTime=f"{int(trigger_seconds)} seconds"))
+    return writer.start()

@@ -80,3 +80,17 @@ def test_closed_buckets_stay_closed(spark, tmp_path):
     buckets = {r["bucket"].hour: r["reading_count"] for r in hourly.rollup(spark).collect()}
     assert buckets == {12: 1, 9: 1}
     assert ING.read_readings(spark, table).count() == 3      # the late row is still stored
+
+
+def test_windowed_rollup_stream_equals_batch(spark, sf001, tmp_path):
+    from nilometer.operators import incremental as inc, rollups as U
+    stored = spark.read.parquet(f"{sf001}/weather_readings.parquet")
+    table = str(tmp_path / "readings")
+    ING.init_readings_table(stored, table)
+    stream = spark.readStream.schema(ING.STORED).parquet(table)
+    out = str(tmp_path / "hourly")
+    ROLL.start_windowed_rollup(stream, out, str(tmp_path / "ck"), "hour",
+                               available_now=True).awaitTermination()
+    got = spark.read.parquet(out).drop(inc.PART)
+    want = U.weather_hourly(stored).select(*got.columns)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
