@@ -149,9 +149,14 @@ class Warehouse:
                   **{FACTS[d][0]: self.read("gold", FACTS[d][0]) for d in FACTS}}
         report = quality.quality_report(tables)
         report.write.mode("overwrite").parquet(self.p("tests", "report"))
+        stored = self.read("tests", "report")
+        # The report has one row per declared test (32): only failed tests store rows.
+        failed = {f"{r['table_name']}.{r['column_name']}.{r['test']}"
+                  for r in stored.where(~F.col("passed")).collect()}
         for name, rows in quality.failing_rows(tables).items():
-            rows.write.mode("overwrite").parquet(self.p("tests", "failures", name))
-        return self.read("tests", "report")
+            if name in failed:
+                rows.write.mode("overwrite").parquet(self.p("tests", "failures", name))
+        return stored
 
     def row_counts(self) -> DataFrame:
         parts = []
