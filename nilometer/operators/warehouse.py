@@ -19,6 +19,7 @@ from nilometer.functions.numbering import global_number
 from nilometer.reference_data import CALENDAR_END, CALENDAR_START
 from nilometer.schemas import AIR_RENAMES, SOLAR_RENAMES, WEATHER_RENAMES
 
+
 def as_timestamp_ntz(value) -> Column:
     """A zoneless timestamp literal (or pass a Column through)."""
     if isinstance(value, Column):
@@ -56,16 +57,6 @@ def _clean(bronze: DataFrame, dataset: str, time_col: Column, time_name: str,
     return clean, extra
 
 
-def _silver(bronze: DataFrame, dataset: str, time_col: Column, time_name: str,
-            renames: dict[str, str], as_of) -> DataFrame:
-    measures = list(renames.values())
-    clean, extra = _clean(bronze, dataset, time_col, time_name, renames)
-    newest = keep_newest(clean, ["governorate", time_name], "load_timestamp",
-                         measures + extra)
-    return newest.select("governorate", time_name, *measures, *extra, "load_timestamp",
-                         as_timestamp_ntz(as_of).alias("transform_timestamp"))
-
-
 _SILVER_TIME = {
     "weather": (lambda: F.col("date").cast("date"), "date", WEATHER_RENAMES),
     "air_pollution": (lambda: F.col("datetime").cast("timestamp_ntz"), "datetime",
@@ -75,6 +66,16 @@ _SILVER_TIME = {
 }
 
 
+def _silver(bronze: DataFrame, dataset: str, as_of) -> DataFrame:
+    time_fn, time_name, renames = _SILVER_TIME[dataset]
+    measures = list(renames.values())
+    clean, extra = _clean(bronze, dataset, time_fn(), time_name, renames)
+    newest = keep_newest(clean, ["governorate", time_name], "load_timestamp",
+                         measures + extra)
+    return newest.select("governorate", time_name, *measures, *extra, "load_timestamp",
+                         as_timestamp_ntz(as_of).alias("transform_timestamp"))
+
+
 def governorate_names(bronze: DataFrame, dataset: str) -> DataFrame:
     """Distinct governorates the dataset's silver table holds, without building it.
 
@@ -89,20 +90,17 @@ def governorate_names(bronze: DataFrame, dataset: str) -> DataFrame:
 
 def silver_weather(bronze: DataFrame, as_of) -> DataFrame:
     """Clean daily weather: one row per (governorate, date), newest load wins."""
-    return _silver(bronze, "weather", F.col("date").cast("date"), "date",
-                   WEATHER_RENAMES, as_of)
+    return _silver(bronze, "weather", as_of)
 
 
 def silver_air_pollution(bronze: DataFrame, as_of) -> DataFrame:
     """Clean hourly air pollution: one row per (governorate, datetime)."""
-    return _silver(bronze, "air_pollution", F.col("datetime").cast("timestamp_ntz"),
-                   "datetime", AIR_RENAMES, as_of)
+    return _silver(bronze, "air_pollution", as_of)
 
 
 def silver_solar_energy(bronze: DataFrame, as_of) -> DataFrame:
     """Clean hourly solar radiation with its timestamp assembled from year, month, day, hour."""
-    ts = timestamp_from_parts("year", "mo", "dy", "hr")
-    return _silver(bronze, "solar_energy", ts, "datetime", SOLAR_RENAMES, as_of)
+    return _silver(bronze, "solar_energy", as_of)
 
 
 def date_spine(spark, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
