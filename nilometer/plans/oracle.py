@@ -69,9 +69,10 @@ NORMALIZED_NAMES_SQL = " UNION ALL ".join(
     for d in ("weather", "air_pollution", "solar_energy"))
 
 DIM_DATE_SQL = f"""SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS date_value,
-       year(d) AS year, quarter(d) AS quarter, month(d) AS month,
-       strftime(d, '%b') AS month_name, day(d) AS day, dayofweek(d) AS day_of_week,
-       strftime(d, '%a') AS day_name, weekofyear(d) AS week_of_year,
+       CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter,
+       CAST(month(d) AS INTEGER) AS month, strftime(d, '%b') AS month_name,
+       CAST(day(d) AS INTEGER) AS day, CAST(dayofweek(d) AS INTEGER) AS day_of_week,
+       strftime(d, '%a') AS day_name, CAST(weekofyear(d) AS INTEGER) AS week_of_year,
        dayofweek(d) IN (6, 7) AS is_weekend,
        CASE WHEN month(d) IN (12, 1, 2) THEN 'Winter' WHEN month(d) IN (3, 4, 5) THEN 'Spring'
             WHEN month(d) IN (6, 7, 8) THEN 'Summer' ELSE 'Autumn' END AS season,

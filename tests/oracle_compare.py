@@ -63,3 +63,15 @@ def close(a, b) -> bool:
 def same_rows(spark_rows, duck_rows) -> bool:
     return len(spark_rows) == len(duck_rows) and all(
         close(a, b) for a, b in zip(spark_rows, duck_rows))
+
+
+# Spark type -> DuckDB type of the same values.
+DUCK_TYPES = {"IntegerType()": "INTEGER", "LongType()": "BIGINT", "DoubleType()": "DOUBLE",
+              "StringType()": "VARCHAR", "DateType()": "DATE", "BooleanType()": "BOOLEAN",
+              "TimestampType()": "TIMESTAMP WITH TIME ZONE", "TimestampNTZType()": "TIMESTAMP",
+              "ArrayType(IntegerType(), True)": "INTEGER[]"}
+
+
+def type_mismatches(df, rel):
+    return [(f.name, repr(f.dataType), str(t)) for f, t in zip(df.schema.fields, rel.types)
+            if DUCK_TYPES.get(repr(f.dataType)) != str(t)]

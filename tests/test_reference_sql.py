@@ -6,7 +6,8 @@ import pytest
 
 from nilometer.plans import intake, monitoring, warehouse
 from nilometer.plans.oracle import reference_sql
-from tests.oracle_compare import duck_for, rows_of_duck, rows_of_spark, same_rows
+from tests.oracle_compare import (duck_for, rows_of_duck, rows_of_spark, same_rows,
+                                  type_mismatches)
 
 JOBS = {}
 for module in (warehouse, intake, monitoring):
@@ -32,6 +33,7 @@ def test_job_matches_reference(spark, folder, duck, name):
     df = job(spark, folder)
     rel = duck.sql(reference_sql()[name])
     assert df.columns == rel.columns
+    assert type_mismatches(df, rel) == []
     got, want = rows_of_spark(df), rows_of_duck(rel)
     assert same_rows(got, want), (name, len(got), len(want),
                                   [r for r in got if r not in want][:3],
