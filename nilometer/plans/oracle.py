@@ -659,6 +659,64 @@ WHERE http_status = 200 AND coalesce(json_valid(body), false)
   AND CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT'"""
 
 
+# --- CSV lines ------------------------------------------------------------------------
+
+_CSV_CHECK = {
+    "decimal": "regexp_full_match({v}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')",
+    "integer": "(regexp_full_match({v}, '[+-]?[0-9]+') AND TRY_CAST({v} AS INTEGER) IS NOT NULL)",
+    "date": "(regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            "AND try_strptime({v}, '%Y-%m-%d') IS NOT NULL)",
+    "time": "(regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+            "AND try_strptime({v}, '%Y-%m-%d %H:%M:%S') IS NOT NULL)",
+    "text": "true",
+}
+_CSV_TYPED = {
+    "decimal": "TRY_CAST({v} AS DOUBLE)", "integer": "TRY_CAST({v} AS INTEGER)",
+    "date": "CAST(try_strptime({v}, '%Y-%m-%d') AS DATE)",
+    "time": "try_strptime({v}, '%Y-%m-%d %H:%M:%S')", "text": "{v}",
+}
+
+
+def _csv_parsed(dataset: str) -> str:
+    from nilometer.sources.csv_lines import LAYOUTS
+    layout = LAYOUTS[dataset]
+    checks = " AND ".join(
+        f"(fields[{i + 1}] IS NULL OR {_CSV_CHECK[k].format(v=f'fields[{i + 1}]')})"
+        for i, (_, k) in enumerate(layout.fields))
+    typed = ", ".join(f"{_CSV_TYPED[k].format(v=f'fields[{i + 1}]')} AS {n}"
+                      for i, (n, k) in enumerate(layout.fields))
+    return f"""(SELECT *, CASE WHEN len(fields) <> {layout.width} THEN 'field_count'
+                      WHEN NOT ({checks}) THEN 'bad_value' END AS reason, {typed}
+ FROM (SELECT l.file_id, l.file_name, l.line_number, l.line,
+              list_transform(
+                regexp_extract_all(',' || regexp_replace(l.line, '\r$', ''),
+                                   ',("(?:[^"]|"")*"|[^,"]*)', 1),
+                lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+                          THEN nullif(replace(f[2:-2], '""', '"'), '')
+                          ELSE nullif(f, '') END) AS fields
+       FROM raw_csv_lines l
+       JOIN (SELECT file_name, min(file_id) AS file_id FROM raw_csv_lines
+             WHERE contains(file_name, '{dataset}') AND suffix(file_name, '.csv')
+             GROUP BY file_name) f USING (file_name, file_id)
+       WHERE l.line_number > 1 AND regexp_replace(l.line, '\r$', '') <> ''))"""
+
+
+def _csv_load(dataset: str) -> str:
+    from nilometer.sources.csv_lines import LAYOUTS
+    names = ", ".join(n for n, _ in LAYOUTS[dataset].fields)
+    return (f"SELECT file_id, line_number, {names}, {AS_OF} AS load_timestamp "
+            f"FROM {_csv_parsed(dataset)} WHERE reason IS NULL")
+
+
+LOAD_BRONZE_WEATHER_SQL = _csv_load("weather")
+LOAD_BRONZE_AIR_POLLUTION_SQL = _csv_load("air_pollution")
+LOAD_BRONZE_SOLAR_ENERGY_SQL = _csv_load("solar_energy")
+CSV_REJECTS_SQL = " UNION ALL ".join(
+    f"SELECT file_id, file_name, line_number, '{d}' AS dataset, reason, line "
+    f"FROM {_csv_parsed(d)} WHERE reason IS NOT NULL"
+    for d in ("weather", "air_pollution", "solar_energy"))
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> reference query."""
     return {
@@ -733,4 +791,8 @@ def reference_sql() -> dict[str, str]:
         "reading_constraints": READING_CONSTRAINTS_SQL,
         "dedupe_readings": DEDUPE_READINGS_SQL,
         "flatten_responses": FLATTEN_RESPONSES_SQL,
+        "load_bronze_weather": LOAD_BRONZE_WEATHER_SQL,
+        "load_bronze_air_pollution": LOAD_BRONZE_AIR_POLLUTION_SQL,
+        "load_bronze_solar_energy": LOAD_BRONZE_SOLAR_ENERGY_SQL,
+        "csv_rejects": CSV_REJECTS_SQL,
     }
