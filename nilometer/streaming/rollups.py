@@ -6,8 +6,10 @@ stream starts. For every ingest micro-batch the maintainer merges the partials
 of the readings that batch appended, except those in buckets already closed:
 a bucket is closed when its end is at or before the event-time watermark
 ``W = greatest envelope time of earlier batches - horizon``. Only the touched
-months are rewritten. The applied batch id and the running greatest event time
-are stored after the merge, so a replayed batch is not merged twice.
+months are rewritten. Every bucket row records the last batch merged into it,
+so a batch replayed after a crash (even one that stopped half-way through the
+rewrite) is merged only into the buckets that do not have it yet; the running
+greatest event time is stored after the merge.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from nilometer.operators import incremental as inc, rollups as U
 from nilometer.session import cut_lineage
 
 STATE = "_watermark"
+LAST_BATCH = "last_batch"
 
 
 class RollupMaintainer:
@@ -35,7 +38,8 @@ class RollupMaintainer:
 
     def seed(self, readings: DataFrame) -> None:
         """Build the rollup partials of the readings stored before the stream."""
-        parts = U.rollup_partials(readings, self.granularity)
+        parts = U.rollup_partials(readings, self.granularity).withColumn(
+            LAST_BATCH, F.lit(-1).cast("bigint"))
         self._write(parts, full=True)
         # Stored readings always count; the watermark starts with the first batch.
         self._store_state(readings.sparkSession, -1, None)
@@ -63,13 +67,14 @@ class RollupMaintainer:
         from nilometer.schemas import READINGS
         empty = spark.createDataFrame([], READINGS)
         fields = U.rollup_partials(empty, self.granularity).schema.fields
-        return T.StructType(fields + [T.StructField("month", T.StringType())])
+        return T.StructType(fields + [T.StructField(LAST_BATCH, T.LongType()),
+                                      T.StructField("month", T.StringType())])
 
     def _read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self._schema(spark)).parquet(f"{self.path}/partials")
 
     def partials(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark).drop("month")
+        return self._read(spark).drop("month", LAST_BATCH)
 
     # -- per batch ------------------------------------------------------------------
 
@@ -94,12 +99,16 @@ class RollupMaintainer:
                          - F.make_dt_interval(secs=F.lit(self.horizon.total_seconds())))
             end = U.bucket_of("timestamp", self.width) + F.expr(f"INTERVAL {self.width}")
             rows = rows.where(end > watermark)
-        batch_parts = U.rollup_partials(rows, self.granularity)
+        batch_parts = U.rollup_partials(rows, self.granularity).withColumn(
+            LAST_BATCH, F.lit(int(batch_id)).cast("bigint"))
         months = batch_parts.select(F.date_format("bucket", "yyyy-MM").alias("month")) \
             .distinct()
-        stored = self._read(spark).join(months, "month", "left_semi")
-        merged = U.merge_partials(stored.drop("month"), batch_parts,
-                                  granularity=self.granularity)
+        stored = self._read(spark).join(months, "month", "left_semi").drop("month")
+        # Buckets that already hold this batch (a replay after a partial rewrite).
+        done = stored.where(F.col(LAST_BATCH) >= int(batch_id)).select(*U.KEYS)
+        fresh = batch_parts.join(done, U.KEYS, "left_anti")
+        merged = U.merge_partials(stored, fresh, granularity=self.granularity,
+                                  carry=(LAST_BATCH,))
         # The merge reads the months it replaces: materialize it before the overwrite.
         merged = cut_lineage(merged)
         if not merged.isEmpty():

@@ -94,3 +94,20 @@ def test_windowed_rollup_stream_equals_batch(spark, sf001, tmp_path):
     got = spark.read.parquet(out).drop(inc.PART)
     want = U.weather_hourly(stored).select(*got.columns)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_rollup_merge_is_idempotent_per_bucket(spark, tmp_path):
+    from nilometer.streaming.rollups import STATE
+    t0 = datetime.datetime(2026, 1, 1, 12, 0)
+    table = str(tmp_path / "readings")
+    ING.init_readings_table(spark.createDataFrame([], READINGS), table)
+    hourly = ROLL.hourly_maintainer(str(tmp_path / "hourly"))
+    hourly.seed(spark.createDataFrame([], READINGS).withColumn("event_date", F.lit(None)))
+    writer = ING.IngestBatch(table, str(tmp_path / "q"), maintainers=[hourly])
+    writer(_batch(spark, [_record(1, 0, "Cairo", t0), _record(0, 1, "Giza", t0)]), 0)
+    # A crash after the rewrite but before the batch marker: the batch is replayed.
+    spark.createDataFrame([(-1, None)], "batch_id long, newest string").write \
+        .mode("overwrite").parquet(str(tmp_path / "hourly" / STATE))
+    writer(_batch(spark, [_record(1, 0, "Cairo", t0), _record(0, 1, "Giza", t0)]), 0)
+    counts = {r["governorate"]: r["reading_count"] for r in hourly.rollup(spark).collect()}
+    assert counts == {"Cairo": 1, "Giza": 1}
