@@ -201,3 +201,43 @@ def load_summary(lines: DataFrame) -> DataFrame:
         part = part.select(F.lit(dataset).alias("dataset"), "*")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def load_files_once(spark, path: str, dataset: str, schema, bronze_path: str,
+                    quarantine_path: str, checkpoint: str, as_of):
+    """Load every CSV export file under ``path`` that names ``dataset`` exactly once.
+
+    The file stream source records the files it has read in its checkpoint, so a
+    rerun (``availableNow``) reads only files that arrived since. Parsed rows are
+    appended to the bronze table, lines that do not parse to the quarantine.
+    Returns the finished ``StreamingQuery``.
+    """
+    from pyspark.sql import types as T
+    with_corrupt = T.StructType(list(schema.fields)
+                                + [T.StructField("_corrupt_record", T.StringType())])
+    stream = (spark.readStream.schema(with_corrupt)
+              .option("header", "true").option("quote", '"').option("escape", '"')
+              .option("nullValue", "").option("mode", "PERMISSIVE")
+              .option("columnNameOfCorruptRecord", "_corrupt_record")
+              .option("pathGlobFilter", f"*{dataset}*.csv")
+              .csv(path))
+    stamp = F.lit(str(as_of)).cast("timestamp_ntz").alias("load_timestamp")
+    names = [f.name for f in schema.fields]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        try:
+            (rows.where(F.col("_corrupt_record").isNull()).select(*names, stamp)
+             .write.mode("append").parquet(bronze_path))
+            (rows.where(F.col("_corrupt_record").isNotNull())
+             .select(F.col("_corrupt_record").alias("line"),
+                     F.lit(int(batch_id)).alias("batch_id"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(quarantine_path))
+        finally:
+            rows.unpersist()
+
+    query = (stream.writeStream.foreachBatch(write)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return query

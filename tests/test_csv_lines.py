@@ -104,3 +104,28 @@ def test_hand_written_lines(spark):
     assert b == {3: "bad_value", 4: "bad_value", 6: "field_count", 8: "bad_value"}
     rej = csv_rejects(df)
     assert rej.where(F.col("dataset") == "weather").count() == 4
+
+
+def test_files_load_once(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from nilometer.schemas import BRONZE_WEATHER
+    from nilometer.sources.csv_lines import load_files_once
+    incoming = tmp_path / "incoming"
+    incoming.mkdir()
+    header = "CITY,DATE," + ",".join(f"M{i}" for i in range(14)) + "\n"
+    row = ",".join(str(i) for i in range(14))
+    # Made-up export files.
+    (incoming / "weather_a.csv").write_text(header + f"CAIRO,2020-01-01,{row}\n")
+    (incoming / "solar_x.csv").write_text("YEAR\n2020\n")
+    schema = T.StructType([f for f in BRONZE_WEATHER.fields if f.name != "load_timestamp"])
+    args = dict(dataset="weather", schema=schema, bronze_path=str(tmp_path / "bronze"),
+                quarantine_path=str(tmp_path / "quarantine"),
+                checkpoint=str(tmp_path / "ck"), as_of="2025-04-01 00:00:00")
+    load_files_once(spark, str(incoming), **args)
+    (incoming / "weather_b.csv").write_text(header + f"GIZA,2020-01-02,{row}\nGIZA,bad,{row}\n")
+    load_files_once(spark, str(incoming), **args)
+    load_files_once(spark, str(incoming), **args)
+    bronze = spark.read.parquet(str(tmp_path / "bronze"))
+    assert sorted(r["city"] for r in bronze.collect()) == ["CAIRO", "GIZA"]
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 1
