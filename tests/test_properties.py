@@ -41,3 +41,24 @@ def test_rank_matches_single_task_window(spark, values):
     got = global_number(nn, [F.desc("v")], "r", method="rank", partitions=4)
     want = nn.withColumn("r", F.rank().over(Window.orderBy(F.desc("v"))))
     assert sorted(got.select("id", "r").collect()) == sorted(want.select("id", "r").collect())
+
+
+ALIAS_TEXT = st.sampled_from(["Siwah", "alex", "Sharkia", "Gulf of Suez", "cairo", "",
+                              "Sharm El Sheikh", "el wadi el gedid", "Town", "أسوان"])
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["", " ", "  ", "\t"]), ALIAS_TEXT,
+                          st.sampled_from(["", " ", "\t "])), min_size=1, max_size=10),
+       st.sampled_from(["weather", "air_pollution", "solar_energy"]))
+def test_normalize_matches_rule(spark, parts, dataset):
+    from nilometer.functions import normalize_governorate
+    from nilometer.reference_data import NAME_ALIASES
+    raw = [a + b + c for a, b, c in parts]
+    df = spark.createDataFrame([(i, r) for i, r in enumerate(raw)], "i int, city string")
+    got = {r["i"]: r["g"] for r in df.select(
+        "i", normalize_governorate("city", dataset).alias("g")).collect()}
+    for i, r in enumerate(raw):
+        clean = r.strip(" ").upper()
+        want = NAME_ALIASES[dataset].get(clean, clean)
+        assert got[i] == want, (r, dataset)
