@@ -71,3 +71,32 @@ def test_locations(spark):
         ("Cairo", 1.0, 2.0, 1), ("Cairo", 1.0, 2.0, 1), ("Giza", 0.0, 0.0, 1)]
     assert sorted(r["reason"] for r in rejected.collect()) == [
         "incomplete", "incomplete", "unknown_name"]
+
+
+def test_flatten_edge_bodies(spark):
+    import datetime
+    t = datetime.datetime(2025, 12, 25, 10, 0, 5, 123456)
+    base = {"coord": {"lon": 31.2, "lat": 30.0}, "main": {"temp": 20.5, "pressure": 1013},
+            "wind": {"speed": 3.0, "deg": 90}, "name": "x", "dt": 1766656805}
+    # Made-up API bodies, one per oddity.
+    bodies = [
+        (1, 200, json.dumps({**base, "weather": [{"main": "Clear"}, {"main": "Rain"}]})),
+        (2, 200, json.dumps({**base, "weather": []})),
+        (3, 200, json.dumps({k: v for k, v in base.items() if k != "wind"})),
+        (4, 200, json.dumps({**base, "main": {"temp": "20.5", "pressure": 1013}})),
+        (5, 200, json.dumps(base)[:40]),
+        (6, 500, "<html><body>upstream error</body></html>"),
+        (7, 200, json.dumps({**base, "visibility": None})),
+    ]
+    df = spark.createDataFrame(
+        [(rid, 1, "Cairo", 0.0, 0.0, t, t, status, 10, body) for rid, status, body in bodies],
+        "response_id long, cycle_id long, location_name string, lat double, lon double, "
+        "requested_at timestamp, received_at timestamp, http_status int, elapsed_ms int, "
+        "body string")
+    got = {r["response_id"]: r for r in flatten_responses(df).collect()}
+    assert sorted(got) == [1, 2, 3, 4, 7]
+    assert got[1]["weather_main"] == "Clear"
+    assert got[2]["weather_main"] is None and got[2]["main_temp"] == 20.5
+    assert got[3]["wind_speed"] is None and got[3]["main_pressure"] == 1013
+    assert got[4]["main_temp"] is None and got[4]["main_pressure"] == 1013
+    assert got[7]["visibility"] is None and got[7]["recorded_at"] == "2025-12-25 10:00:05"
