@@ -98,3 +98,20 @@ def test_selectors(spark):
     assert all(_one(spark, names, lambda c: full_match(c, "All"), "string"))
     parts = _one(spark, [0, 1, 2, None], lambda c: in_int_list(c, " 0, 2"), "int")
     assert parts == [True, False, True, False]
+
+
+def test_calendar_and_out_of_range_fact(spark):
+    import datetime
+
+    from nilometer.operators import warehouse as wh
+    cal = wh.dim_date(spark, "2025-04-01 00:00:00")
+    assert cal.count() == 18262
+    leap = cal.where(F.col("date_value") == F.lit("2024-02-29").cast("date")).first()
+    assert (leap["date_key"], leap["day_name"], leap["season"]) == (20240229, "Thu", "Winter")
+    assert cal.where("is_weekend").count() == 2609
+    silver = spark.createDataFrame(
+        [("CAIRO", datetime.date(1980, 6, 1)), ("CAIRO", datetime.date(2020, 6, 1))],
+        "governorate string, date date")
+    keyed = wh.lookup_date(silver, cal, "date")
+    got = {r["date"].year: r["date_key"] for r in keyed.collect()}
+    assert got == {1980: None, 2020: 20200601}
