@@ -100,3 +100,12 @@ def test_flatten_edge_bodies(spark):
     assert got[3]["wind_speed"] is None and got[3]["main_pressure"] == 1013
     assert got[4]["main_temp"] is None and got[4]["main_pressure"] == 1013
     assert got[7]["visibility"] is None and got[7]["recorded_at"] == "2025-12-25 10:00:05"
+
+
+def test_routing_summary(spark, sf001):
+    from nilometer.plans.intake import routing_summary
+    rows = {r["partition"]: r for r in routing_summary(spark, sf001).collect()}
+    for part, names in {0: 9, 1: 9, 2: 9}.items():
+        assert rows[part]["governorate_count"] == names
+        assert rows[part]["members"] == sorted(rows[part]["members"])
+    assert rows[None]["governorate_count"] == 27 and rows[1]["label"] == "Central Region"
