@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import re
 from collections.abc import Iterable
 from functools import lru_cache
@@ -28,8 +29,10 @@ SPLIT = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: A word always starts at a space before another sign, so texts can be cut there.
 CUT = re.compile(r"(?= \S)")
-#: Transitions, and pieces of text with their tokens, that a task remembers before it starts anew.
-REMEMBERED = 1_000_000
+#: Pieces of text with their tokens, and transitions, that a task remembers before it starts anew.
+PIECES, TRANSITIONS = 200_000, 600_000
+#: Bytes after which a word's final tokens leave the machine without waiting for its end.
+LOOKAHEAD = 64
 
 
 def read_ranks(data: bytes) -> dict[bytes, int]:
@@ -60,10 +63,10 @@ class Encoder:
                 node = self.children[node][byte]
             if self._merges(token, rank):
                 self.token_at[node] = rank
+        self.chunks: dict[str, tuple[int, ...]] = {}
         self._forget()
 
     def _forget(self) -> None:
-        self.chunks: dict[str, tuple[int, ...]] = {}
         # State 1 is the start. A state's places are pairs, one after the other, of the last
         # token before the place and the node reached since; its end is the last token so far.
         self.places, self.ends = [(), (-1, 0)], [-1, -1]
@@ -87,7 +90,7 @@ class Encoder:
                 firsts.append((parts[0], least))
             if i == len(parts) - 2:
                 lasts.append((parts[-1], least))
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            parts[i:i + 2] = [self.tokens[least]]
         firsts.append((token, never))
         lasts.append((token, never))
         return True
@@ -141,11 +144,11 @@ class Encoder:
         whole = self.ranks.get(data)
         if whole is not None:
             return [whole]
-        state, ends, out = 1, [], []
+        state, ends, out, known, last = 1, [], [], self.next.get, self.ends
         for byte in data:
-            state = self.next.get(state << 8 | byte) or self._step(state, byte)
-            ends.append(self.ends[state])
-            if len(self.places[state]) == 2:
+            state = known(state << 8 | byte) or self._step(state, byte)
+            ends.append(last[state])
+            if len(ends) > LOOKAHEAD and len(self.places[state]) == 2:
                 out += self._settled(ends)
                 ends = []
         return out + self._settled(ends)
@@ -159,7 +162,9 @@ class Encoder:
         return out[::-1]
 
     def _chunk(self, chunk: str) -> tuple[int, ...]:
-        if len(self.chunks) + len(self.next) > REMEMBERED:
+        if len(self.chunks) > PIECES:
+            self.chunks.clear()
+        if len(self.next) > TRANSITIONS:
             self._forget()
         tokens = tuple(token for match in SPLIT.finditer(chunk)
                        for token in self._word(match[0].encode()))
@@ -187,7 +192,9 @@ class Encoder:
 
 @lru_cache(maxsize=2)
 def _encoder(data: bytes) -> Encoder:
-    return Encoder(read_ranks(data))
+    encoder = Encoder(read_ranks(data))
+    gc.freeze()  # the vocabulary lives as long as the worker
+    return encoder
 
 
 def load_ranks(spark: SparkSession, path: str) -> Broadcast:

@@ -10,12 +10,47 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from nilometer.llm import byte_bpe, exact_copies, quality, simhash
+from nilometer.llm import (byte_bpe, classifier, exact_copies, language, main_text, mixing,
+                           quality, sharding, simhash)
 from nilometer.session import read_table
 
+SHARDS = tuple(f"shard-{i:03d}" for i in range(64))
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    tree = main_text.train(main_text.labelled_blocks(spark))
+    return read_table(spark, root, "pages").select(
+        "page_id", "url", main_text.extract(F.col("html"), tree).alias("text")
+    ).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def language_model(spark: SparkSession, root: str) -> classifier.Model:
+    """A classifier of languages, from documents whose language is known."""
+    return classifier.train(classifier.labelled_sample(read_table(spark, root, "documents"), "lang"))
+
+
+def mixing_rates(spark: SparkSession, root: str) -> DataFrame:
+    """How often each document is used for the languages to reach their target shares."""
+    model = language_model(spark, root)
+    mixed = mixing.mix(read_table(spark, root, "documents").select("doc_id", "text"), model)
+    shares = [F.round(F.get("members", F.lit(i)), 6).alias(f"share_{name}")
+              for i, name in enumerate(model.classes)]
+    return mixed.select("row.doc_id", "n_words", *shares, "rate", "copies")
+
+
+def shard_assignment(spark: SparkSession, root: str) -> DataFrame:
+    """The shard of every document."""
+    return sharding.place(read_table(spark, root, "documents").select("doc_id"),
+                          F.col("doc_id"), SHARDS)
+
+
+def page_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every page, from its words, markup and host."""
+    return language.identify(read_table(spark, root, "pages"), language_model(spark, root))
+
+
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, root, "documents"))
