@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from nilometer.llm import (byte_bpe, classifier, exact_copies, language, main_text, mixing,
-                           quality, sharding, simhash)
+                           passages, quality, sharding, simhash)
 from nilometer.session import read_table
 
 SHARDS = tuple(f"shard-{i:03d}" for i in range(64))
@@ -46,6 +46,13 @@ def shard_assignment(spark: SparkSession, root: str) -> DataFrame:
                           F.col("doc_id"), SHARDS)
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document in long passages that repeat an earlier place, and a digest of
+    the text without them."""
+    return passages.remove_repeated(read_table(spark, root, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def page_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every page, from its words, markup and host."""
     return language.identify(read_table(spark, root, "pages"), language_model(spark, root))
