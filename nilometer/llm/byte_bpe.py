@@ -30,8 +30,8 @@ SPLIT = regex.compile(
 #: A word always starts at a space before another sign, so texts can be cut there.
 CUT = re.compile(r"(?= \S)")
 #: Pieces of text with their tokens, and transitions, that a task remembers before it starts anew.
-PIECES, TRANSITIONS = 200_000, 600_000
-#: Bytes after which a word's final tokens leave the machine without waiting for its end.
+PIECES, TRANSITIONS = 100_000, 400_000
+#: Bytes between the points at which a word's final tokens may leave the machine.
 LOOKAHEAD = 64
 
 
@@ -41,15 +41,20 @@ def read_ranks(data: bytes) -> dict[bytes, int]:
             for token, rank in (line.split() for line in data.splitlines() if line)}
 
 
+#: Entries of a state beside its bytes.
+PLACES, END = -1, -2
+
+
 class Encoder:
     """Encodes texts with the given ranks."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.tokens = ranks, {rank: token for token, rank in ranks.items()}
+        self.sizes = {rank: len(token) for token, rank in ranks.items()}
         self.follows: dict[tuple[int, int], bool] = {}
-        # For each token, the parts that were its first and its last while it was merged.
-        self.firsts: dict[int, list] = {}
-        self.lasts: dict[int, list] = {}
+        # For each token, the parts that were its first and its last while it was merged; made
+        # when first needed.
+        self.parts: dict[int, tuple[list, list] | None] = {}
         # The prefix tree of the tokens, from node 0: children by byte, token that ends here.
         self.children: list[dict[int, int]] = [{}]
         self.token_at = [-1]
@@ -61,47 +66,51 @@ class Encoder:
                     self.children.append({})
                     self.token_at.append(-1)
                 node = self.children[node][byte]
-            if self._merges(token, rank):
-                self.token_at[node] = rank
+            self.token_at[node] = rank
         self.chunks: dict[str, tuple[int, ...]] = {}
         self._forget()
 
     def _forget(self) -> None:
-        # State 1 is the start. A state's places are pairs, one after the other, of the last
-        # token before the place and the node reached since; its end is the last token so far.
-        self.places, self.ends = [(), (-1, 0)], [-1, -1]
-        self.states: dict[tuple[int, ...], int] = {}
-        self.next: dict[int, int] = {}  # by state and byte
-
-    def _merges(self, token: bytes, rank: int) -> bool:
-        """Whether repeated merging, lowest rank first, makes one token of these bytes.
-
-        Notes each part that was the first or last one, with the rank of the merge that
-        ended it.
+        # A state maps bytes to the states that follow. Its places are pairs, one after the
+        # other, of the last token before the place and the node reached since; its end is
+        # the last token so far.
+        self.start: dict = {PLACES: (-1, 0), END: -1}
+        self.states: dict[tuple[int, ...], dict] = {}
+        self.transitions = 0
+
+    def _merges(self, rank: int) -> tuple[list, list] | None:
+        """How a token's bytes are merged, lowest rank first, if that makes the whole token.
+
+        Gives each part that was the first, and each that was the last one, with the rank
+        of the merge that ended it.
         """
-        parts, never = [token[i:i + 1] for i in range(len(token))], len(self.ranks) + 1
-        firsts, lasts = self.firsts[rank], self.lasts[rank] = [], []
-        while len(parts) > 1:
-            least, i = min((self.ranks.get(a + b, never), i)
-                           for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if least == never:
-                return False
-            if i == 0:
-                firsts.append((parts[0], least))
-            if i == len(parts) - 2:
-                lasts.append((parts[-1], least))
-            parts[i:i + 2] = [self.tokens[least]]
-        firsts.append((token, never))
-        lasts.append((token, never))
-        return True
+        if rank not in self.parts:
+            token, never = self.tokens[rank], len(self.ranks) + 1
+            parts, firsts, lasts = [token[i:i + 1] for i in range(len(token))], [], []
+            while len(parts) > 1:
+                least, i = min((self.ranks.get(a + b, never), i)
+                               for i, (a, b) in enumerate(zip(parts, parts[1:])))
+                if least == never:
+                    break
+                if i == 0:
+                    firsts.append((parts[0], least))
+                if i == len(parts) - 2:
+                    lasts.append((parts[-1], least))
+                parts[i:i + 2] = [self.tokens[least]]
+            whole = [(token, never)]
+            self.parts[rank] = (firsts + whole, lasts + whole) if len(parts) == 1 else None
+        return self.parts[rank]
 
     def _may_follow(self, left: int, right: int) -> bool:
-        """Whether merging leaves two neighbouring tokens as they are.
+        """Whether merging makes the right token, and leaves it and its neighbour as they are.
 
         It doesn't if, at some time, the parts that meet between them would merge before
         either is merged into its own token. Of equal ranks, the leftmost merges first.
         """
-        a, b, never = iter(self.lasts[left]), iter(self.firsts[right]), len(self.ranks) + 1
+        made = self._merges(right)
+        if made is None or left < 0:
+            return made is not None
+        a, b, never = iter(self._merges(left)[1]), iter(made[0]), len(self.ranks) + 1
         (x, x_ends), (y, y_ends) = next(a), next(b)
         while True:
             across = self.ranks.get(x + y, never)
@@ -114,9 +123,9 @@ class Encoder:
             else:
                 y, y_ends = next(b)
 
-    def _step(self, state: int, byte: int) -> int:
+    def _step(self, state: dict, byte: int) -> dict:
         """Makes the transition of a state on a byte."""
-        places, end, old = [], -1, iter(self.places[state])
+        places, end, old = [], -1, iter(state[PLACES])
         for last, node in zip(old, old):
             node = self.children[node].get(byte)
             if node is None:
@@ -125,7 +134,7 @@ class Encoder:
                 places += last, node
             token = self.token_at[node]
             if end < 0 <= token:
-                known = last < 0 or self.follows.get((last, token))
+                known = self.follows.get((last, token))
                 if known is None:
                     known = self.follows[last, token] = self._may_follow(last, token)
                 if known:
@@ -133,10 +142,9 @@ class Encoder:
         key = (*places, end, 0)
         following = self.states.get(key)
         if following is None:
-            following = self.states[key] = len(self.places)
-            self.places.append(key)
-            self.ends.append(end)
-        self.next[state << 8 | byte] = following
+            following = self.states[key] = {PLACES: key, END: end}
+        state[byte] = following
+        self.transitions += 1
         return following
 
     def _word(self, data: bytes) -> list[int]:
@@ -144,27 +152,25 @@ class Encoder:
         whole = self.ranks.get(data)
         if whole is not None:
             return [whole]
-        state, ends, out, known, last = 1, [], [], self.next.get, self.ends
-        for byte in data:
-            state = known(state << 8 | byte) or self._step(state, byte)
-            ends.append(last[state])
-            if len(ends) > LOOKAHEAD and len(self.places[state]) == 2:
-                out += self._settled(ends)
+        state, ends, out = self.start, [], []
+        for start in range(0, len(data), LOOKAHEAD):
+            for byte in data[start:start + LOOKAHEAD]:
+                state = state.get(byte) or self._step(state, byte)
+                ends.append(state[END])
+            if len(state[PLACES]) == 2 or start + LOOKAHEAD >= len(data):
+                # Back from the last byte: each token says where the one before it ends.
+                tokens, at = [], len(ends)
+                while at > 0:
+                    tokens.append(ends[at - 1])
+                    at -= self.sizes[tokens[-1]]
+                out += reversed(tokens)
                 ends = []
-        return out + self._settled(ends)
-
-    def _settled(self, ends: list[int]) -> list[int]:
-        """The tokens that lead to the last byte, given the last token at each byte."""
-        out, at = [], len(ends)
-        while at > 0:
-            out.append(ends[at - 1])
-            at -= len(self.tokens[out[-1]])
-        return out[::-1]
+        return out
 
     def _chunk(self, chunk: str) -> tuple[int, ...]:
         if len(self.chunks) > PIECES:
             self.chunks.clear()
-        if len(self.next) > TRANSITIONS:
+        if self.transitions > TRANSITIONS:
             self._forget()
         tokens = tuple(token for match in SPLIT.finditer(chunk)
                        for token in self._word(match[0].encode()))
@@ -193,7 +199,9 @@ class Encoder:
 @lru_cache(maxsize=2)
 def _encoder(data: bytes) -> Encoder:
     encoder = Encoder(read_ranks(data))
-    gc.freeze()  # the vocabulary lives as long as the worker
+    # The machine grows by many small objects that live as long as the worker. Looking for
+    # garbage among them would take longer than the encoding.
+    gc.disable()
     return encoder
 
 
