@@ -25,14 +25,16 @@ def global_number(df: DataFrame, order: Sequence[Column], out: str,
 
     ``order`` are sort expressions (e.g. ``F.desc_nulls_first('x')``); for
     ``row_number`` they must be unique so the numbering is deterministic. Pass
-    ``materialize=False`` when ``df`` is already cached or cheap to recompute.
+    ``materialize=False`` when ``df`` is already cached or cheap to recompute: sampling the
+    range bounds reads it once more. The numbers are bigint.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The input is read three times (range sampling, partition counts, rows).
+    # Range bounds are sampled anew each time such a plan runs, so the rows are stored with
+    # their partition once; numbers and counts both come from there.
     base = cut_lineage(df) if materialize else df
-    ranged = (base.repartitionByRange(n, *order)
-              .withColumn(_PID, F.spark_partition_id()))
+    ranged = cut_lineage(base.repartitionByRange(n, *order)
+                         .withColumn(_PID, F.spark_partition_id()))
     local_fn = F.row_number() if method == "row_number" else F.rank()
     local = ranged.withColumn(out, local_fn.over(Window.partitionBy(_PID).orderBy(*order)))
     counts = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
@@ -43,5 +45,5 @@ def global_number(df: DataFrame, order: Sequence[Column], out: str,
                            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
          - F.col("__n")).alias("__offset"))
     return (local.join(F.broadcast(offsets), _PID)
-            .withColumn(out, (F.col(out) + F.col("__offset")).cast("int"))
+            .withColumn(out, F.col(out) + F.col("__offset"))
             .drop(_PID, "__offset"))

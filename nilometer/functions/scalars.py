@@ -63,8 +63,9 @@ def seconds_between(later: Column | str, earlier: Column | str) -> Column:
 
 def full_match(col: Column | str, pattern: str) -> Column:
     """Dashboard selector: regex matching the whole text, case-sensitive; 'All' is '.*'."""
-    p = ".*" if pattern in (None, "All", "$__all") else pattern
-    return _c(col).rlike(f"^(?:{p})$")
+    if pattern in (None, "All", "$__all"):
+        return _c(col).isNotNull()
+    return _c(col).rlike(rf"(?s)\A(?:{pattern})\z")
 
 
 def in_int_list(col: Column | str, items: str) -> Column:

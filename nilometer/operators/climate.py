@@ -101,7 +101,7 @@ def _rank_nullable(df: DataFrame, key: str, col: str, out: str, descending: bool
     order = F.col(col).desc() if descending else F.col(col).asc()
     ranked = global_number(df.select(key, col).where(F.col(col).isNotNull()), [order], out,
                            method="rank", materialize=False)
-    return ranked.select(key, out)
+    return ranked.select(key, F.col(out).cast("int").alias(out))
 
 
 def governorate_comparison(fact_weather: DataFrame, fact_air: DataFrame,

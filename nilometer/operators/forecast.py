@@ -18,6 +18,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+# Air temperatures (°C) that occur on Earth. Others are fill values or faults.
+PLAUSIBLE = (-90.0, 60.0)
+# Days after which a reading counts a third (1/e) of a new one in the hourly profile.
+PROFILE_DAYS = 30
+
 OUTPUT = ["governorate", "source", "period_start", "granularity", "predicted_temperature",
           "history_points"]
 
@@ -26,7 +31,7 @@ def monthly_forecast(silver_weather: DataFrame, months: int = 12,
                      until_year: int | None = None) -> DataFrame:
     """Next ``months`` monthly mean temperatures per governorate, or, with
     ``until_year``, every month after the governorate's last one up to that year's end."""
-    daily = silver_weather.where(F.col("temperature_2m_mean").isNotNull())
+    daily = silver_weather.where(F.col("temperature_2m_mean").between(*PLAUSIBLE))
     monthly = (daily.groupBy("governorate", F.year("date").alias("y"),
                              F.month("date").alias("m"))
                .agg(F.avg("temperature_2m_mean").alias("t")))
@@ -61,16 +66,18 @@ def monthly_forecast(silver_weather: DataFrame, months: int = 12,
         F.col("history_points").cast("bigint"))
 
 
-def hourly_forecast(readings: DataFrame, hours: int = 24, profile_days: int = 30
+def hourly_forecast(readings: DataFrame, hours: int = 24, profile_days: int = PROFILE_DAYS
                     ) -> DataFrame:
     """Next ``hours`` hourly temperatures per governorate from the live readings."""
-    rows = readings.where(F.col("main_temp").isNotNull()).select(
+    rows = readings.where(F.col("main_temp").between(*PLAUSIBLE)).select(
         "governorate", "timestamp", "main_temp", F.hour("timestamp").alias("h"))
     newest = rows.groupBy("governorate").agg(F.max("timestamp").alias("last_ts"),
                                              F.count(F.lit(1)).alias("history_points"))
-    recent = rows.join(newest, "governorate").where(
-        F.col("timestamp") > F.col("last_ts") - F.expr(f"INTERVAL {int(profile_days)} DAYS"))
-    profile = recent.groupBy("governorate", "h").agg(F.avg("main_temp").alias("p"))
+    # All readings count, the less the older they are.
+    age_days = (F.unix_seconds("last_ts") - F.unix_seconds("timestamp")) / 86400.0
+    recent = rows.join(newest, "governorate").withColumn("w", F.exp(-F.least(age_days / profile_days, F.lit(600.0))))
+    profile = recent.groupBy("governorate", "h").agg(
+        (F.sum(F.col("main_temp") * F.col("w")) / F.sum("w")).alias("p"))
     last_day = (recent.where(F.col("timestamp") > F.col("last_ts") - F.expr("INTERVAL 1 DAY"))
                 .join(profile, ["governorate", "h"])
                 .groupBy("governorate").agg(F.avg(F.col("main_temp") - F.col("p"))
@@ -108,7 +115,7 @@ def monthly_backtest(silver_weather: DataFrame, holdout_year: int) -> DataFrame:
     baseline: months scored, mean absolute error of each, and whether the
     forecast beat the baseline.
     """
-    daily = silver_weather.where(F.col("temperature_2m_mean").isNotNull())
+    daily = silver_weather.where(F.col("temperature_2m_mean").between(*PLAUSIBLE))
     train = daily.where(F.year("date") < int(holdout_year))
     actual = (daily.where(F.year("date") == int(holdout_year))
               .groupBy("governorate", F.month("date").alias("m"))

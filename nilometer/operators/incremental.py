@@ -16,6 +16,7 @@ from nilometer.session import cut_lineage
 
 EPOCH = "1970-01-01 00:00:00"
 PART = "part_year"
+LOAD = "load_no"
 MARK_DIR = "_high_water"
 
 
@@ -96,7 +97,8 @@ def upsert_table(spark: SparkSession, path: str, delta: DataFrame, keys: list[st
         touched = stored.join(years, PART, "left_semi")
         merged = upsert(touched, delta, keys)
     merged = cut_lineage(merged)
-    writer = merged.repartition(PART)
+    # Large years are split over several tasks, small ones share a task.
+    writer = merged.hint("rebalance", PART)
     if sort_cols:
         writer = writer.sortWithinPartitions(*sort_cols)
     (writer.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -109,6 +111,11 @@ def replace_table(df: DataFrame, path: str, sort_cols: list[str] | None = None)
     out.write.mode("overwrite").parquet(path)
 
 
+def write_load(df: DataFrame, path: str, number: int) -> None:
+    """Add the rows of one load, kept apart by its number: repeating a load replaces it."""
+    df.write.mode("overwrite").parquet(f"{path}/{LOAD}={int(number)}")
+
+
 def append_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     writer = df.write.mode("append")
     if partition_by:

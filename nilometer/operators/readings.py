@@ -373,7 +373,7 @@ def warmest_governorates(readings: DataFrame) -> DataFrame:
         "governorate", "avg_temp", "total_readings")
     ranked = global_number(stats, [F.desc_nulls_first("avg_temp"), F.asc("governorate")],
                            "position")
-    return ranked.select("position", "governorate", "avg_temp", "total_readings")
+    return ranked.select(F.col("position").cast("int"), "governorate", "avg_temp", "total_readings")
 
 
 def recent_readings(readings: DataFrame, n: int = 10, unit: str = "celsius") -> DataFrame:

@@ -149,9 +149,8 @@ def dim_governorate(*silver: DataFrame, as_of) -> DataFrame:
 
 def lookup_governorate(df: DataFrame, dim_gov: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Attach ``governorate_key``; returns (matched, rejected rows with no key)."""
-    # No hint: the planner broadcasts the dimension when its measured size is below
-    # the broadcast threshold (statically for a stored table, at runtime through
-    # adaptive execution otherwise) and keeps a shuffled join beyond it.
+    # No hint: the dimension is read from a stored table, so the planner knows its size,
+    # broadcasts it below the threshold and keeps a shuffled join beyond it.
     dim = dim_gov.select(F.col("governorate_name").alias("governorate"), "governorate_key")
     matched = df.join(dim, "governorate", "inner")
     rejected = df.join(dim, "governorate", "left_anti")

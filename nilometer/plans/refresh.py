@@ -4,7 +4,7 @@ and data tests, incrementally or as a full rebuild, on stored Parquet tables.
 Layout below the warehouse folder::
 
     landed_files/          names of files uploaded to the landing store
-    bronze/<dataset>/      bronze rows (seeded from existing bronze tables)
+    bronze/<dataset>/      bronze rows (seeded from existing bronze tables), by load
     loaded_files/<dataset> file names already loaded (a rerun skips them)
     quarantine/<dataset>   rejected CSV lines with file, line number and reason
     silver/<table>/        upserted by key, partitioned by year, with _high_water
@@ -14,17 +14,19 @@ Layout below the warehouse folder::
     tests/report, tests/failures/<test>
 
 Each silver table reads only bronze rows loaded after its stored high-water
-mark; each fact reads only silver rows transformed after its own. Marks are
+mark; each fact reads only silver rows loaded after its own. Marks are
 written after the data, so a failed run leaves them unmoved and the next run
 redoes the same delta (upserts make that harmless).
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from nilometer.operators import incremental as inc, quality, warehouse as wh
-from nilometer.session import new_work_dir, read_table, use_utc
+from nilometer.session import new_work_dir, read_table, store, use_utc
 from nilometer.sources import csv_lines, landing
 
 SILVER = {
@@ -44,7 +46,7 @@ FACTS = {
 
 
 def _drop_part(df: DataFrame | None) -> DataFrame | None:
-    return None if df is None else df.drop(inc.PART)
+    return None if df is None else df.drop(inc.PART, inc.LOAD)
 
 
 class Warehouse:
@@ -64,35 +66,52 @@ class Warehouse:
     def seed_bronze(self, bronze: dict[str, DataFrame]) -> None:
         """Copy already-loaded bronze tables in, once (the first run of a warehouse)."""
         for name, df in bronze.items():
-            if not inc.path_exists(self.spark, self.p("bronze", name)):
-                df.write.mode("overwrite").parquet(self.p("bronze", name))
+            # The marker file says that a write was completed.
+            if not inc.path_exists(self.spark, self.p("bronze", name, f"{inc.LOAD}=0", "_SUCCESS")):
+                inc.write_load(df, self.p("bronze", name), 0)
 
     def land(self, listing: DataFrame, landing_root: str | None = None) -> DataFrame:
-        """Record incoming CSV files not yet landed; with ``landing_root``, also copy them
-        there (executor-side, never overwriting)."""
+        """List incoming CSV files not yet landed; with ``landing_root``, copy them there
+        (executor-side, never overwriting) and record those that are there afterwards."""
         landed = self.read("landed_files")
         full = listing if landed is None else listing.unionByName(
             landed.select(*listing.columns))
         plan = landing.new_files(full)
-        uploaded = listing.join(plan.select("file_name", "path"), ["file_name", "path"],
-                                "left_semi").withColumn("store", F.lit("landed"))
         if landing_root:
-            landing.copy_files(plan, landing_root).write.mode("append").parquet(
-                self.p("upload_log"))
-        inc.append_table(uploaded, self.p("landed_files"))
+            copies = store(landing.copy_files(plan, landing_root), "uploads")
+            inc.append_table(copies, self.p("upload_log"))
+            done = plan.join(copies.where(F.col("status").isin("copied", "exists")), "file_name",
+                             "left_semi").select("file_name", "path")
+            inc.append_table(listing.join(done, ["file_name", "path"], "left_semi")
+                             .withColumn("store", F.lit("landed")), self.p("landed_files"))
         return plan
 
     def load_bronze(self, lines: DataFrame, as_of: str) -> None:
-        """Parse new CSV files into bronze; quarantine bad lines; record loaded names."""
+        """Parse new CSV files into bronze; quarantine bad lines; record loaded names.
+
+        The names are written last. A load that stopped before that is repeated under the
+        same number, so its rows replace those it left behind.
+        """
         for dataset in csv_lines.LAYOUTS:
-            loaded = self.read("loaded_files", dataset)
+            known = inc.read_stored(self.spark, self.p("loaded_files", dataset))
+            last = None if known is None else known.agg(F.max(inc.LOAD)).first()[0]
+            number, loaded = (last or 0) + 1, _drop_part(known) if last else None
             good, rejected = csv_lines.load_bronze(lines, dataset, as_of, loaded)
-            inc.append_table(good.drop("file_id", "line_number"), self.p("bronze", dataset))
-            inc.append_table(rejected, self.p("quarantine", dataset))
+            inc.write_load(good.drop("file_id", "line_number"), self.p("bronze", dataset), number)
+            inc.write_load(rejected, self.p("quarantine", dataset), number)
             names = csv_lines.loaded_file_names(lines, dataset)
             if loaded is not None:
                 names = names.join(loaded, "file_name", "left_anti")
-            inc.append_table(names, self.p("loaded_files", dataset))
+            inc.write_load(names, self.p("loaded_files", dataset), number)
+
+    def next_stamp(self, as_of: str) -> str:
+        """``as_of``, or just after the newest load in silver if that is not older: rows are
+        found by being newer than the loads before them."""
+        marks = [inc.stored_mark(self.spark, self.p("silver", SILVER[d][0])) for d in SILVER]
+        newest = max(map(datetime.fromisoformat, marks))
+        if datetime.fromisoformat(str(as_of)) > newest:
+            return str(as_of)
+        return str(newest + timedelta(microseconds=1))
 
     def upsert_silver(self, as_of: str, full: bool) -> None:
         for dataset, (table, model, keys, time_col) in SILVER.items():
@@ -113,10 +132,21 @@ class Warehouse:
             inc.store_mark(self.spark, path, new_mark)
 
     def build_dimensions(self, as_of: str, full: bool) -> bool:
-        """Build the dimensions when missing or on a full rebuild; True if rebuilt."""
-        if not full and inc.path_exists(self.spark, self.p("gold", "dim_governorate")):
-            return False
+        """Build the dimensions when missing, when silver has a governorate that they lack,
+        or on a full rebuild; True if rebuilt.
+
+        A new dimension numbers the governorates anew. The facts' marks are reset before
+        that, so facts with old keys are replaced even if this run stops half-way.
+        """
         silver = [self.read("silver", SILVER[d][0]) for d in SILVER]
+        if not full and inc.path_exists(self.spark, self.p("gold", "dim_date", "_SUCCESS")):
+            known = self.read("gold", "dim_governorate").select(
+                F.col("governorate_name").alias("governorate"))
+            if wh.all_governorates(*silver).join(known, "governorate", "left_anti").isEmpty():
+                return False
+        for table, *_ in FACTS.values():
+            if inc.path_exists(self.spark, self.p("gold", table)):
+                inc.store_mark(self.spark, self.p("gold", table), inc.EPOCH)
         dim_gov = wh.dim_governorate(*silver, as_of=as_of)
         inc.replace_table(dim_gov, self.p("gold", "dim_governorate"), ["governorate_name"])
         inc.replace_table(wh.dim_date(self.spark, as_of).coalesce(1),
@@ -129,10 +159,10 @@ class Warehouse:
         for dataset, (table, model, key, time_col) in FACTS.items():
             path = self.p("gold", table)
             silver = self.read("silver", SILVER[dataset][0])
-            mark = inc.EPOCH if full else inc.high_water_mark(self.read("gold", table),
-                                                              "transform_timestamp")
-            delta_src = inc.rows_after_high_water(silver, "transform_timestamp", mark)
-            if inc.high_water_mark(delta_src, "transform_timestamp") == inc.EPOCH:
+            mark = inc.EPOCH if full else inc.stored_mark(self.spark, path)
+            delta_src = inc.rows_after_high_water(silver, "load_timestamp", mark)
+            new_mark = inc.high_water_mark(delta_src, "load_timestamp")
+            if new_mark == inc.EPOCH:
                 continue
             fact, rejected = model(delta_src, dim_gov, dim_date, as_of)
             if full and inc.path_exists(self.spark, path):
@@ -141,7 +171,8 @@ class Warehouse:
             else:
                 inc.upsert_table(self.spark, path, fact, [key], time_col,
                                  sort_cols=[time_col, "governorate_key"])
-            inc.append_table(rejected, self.p("rejected", table))
+            rejected.write.mode("overwrite").parquet(self.p("rejected", table))
+            inc.store_mark(self.spark, path, new_mark)
 
     def run_tests(self) -> DataFrame:
         tables = {"dim_governorate": self.read("gold", "dim_governorate"),
@@ -150,11 +181,12 @@ class Warehouse:
         report = quality.quality_report(tables)
         report.write.mode("overwrite").parquet(self.p("tests", "report"))
         stored = self.read("tests", "report")
-        # The report has one row per declared test (32): only failed tests store rows.
+        # The report has one row per declared test (32): only failed tests store rows, and
+        # a test that passes again empties what it stored before.
         failed = {f"{r['table_name']}.{r['column_name']}.{r['test']}"
                   for r in stored.where(~F.col("passed")).collect()}
         for name, rows in quality.failing_rows(tables).items():
-            if name in failed:
+            if name in failed or inc.path_exists(self.spark, self.p("tests", "failures", name)):
                 rows.write.mode("overwrite").parquet(self.p("tests", "failures", name))
         return stored
 
@@ -182,6 +214,7 @@ def refresh(spark: SparkSession, warehouse_dir: str, bronze: dict[str, DataFrame
     if listing is not None:
         w.land(listing, landing_root)
     if lines is not None:
+        as_of = w.next_stamp(as_of)
         w.load_bronze(lines, as_of)
     w.upsert_silver(as_of, full)
     rebuilt = w.build_dimensions(as_of, full)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from nilometer.operators import climate, forecast, incremental, quality, warehouse as wh
-from nilometer.session import cut_lineage, read_table, use_utc
+from nilometer.session import read_table, store, use_utc
 
 # Stamp written as the run time of the warehouse jobs unless a caller passes one.
 DEFAULT_AS_OF = "2025-04-01 00:00:00"
@@ -48,7 +48,7 @@ def build_gold(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> Go
     dd = wh.dim_date(spark, as_of)
     names = [wh.governorate_names(b[d], d) for d in ("weather", "air_pollution", "solar_energy")]
     # Small and read by all three facts and their reject sets: materialize once.
-    dg = cut_lineage(wh.dim_governorate(*names, as_of=as_of))
+    dg = store(wh.dim_governorate(*names, as_of=as_of), "dim-governorate")
     fw, rw = wh.fact_weather(sw, dg, dd, as_of)
     fa, ra = wh.fact_air_pollution(sa, dg, dd, as_of)
     fs, rs = wh.fact_solar_energy(ss, dg, dd, as_of)
@@ -160,14 +160,13 @@ def governorate_comparison(spark: SparkSession, root: str, year: int | None = No
 
 def _gold_tables(g: Gold) -> dict[str, DataFrame]:
     """The gold tables for the data tests. Each fact is read by several tests, so only
-    its tested columns are persisted (memory, spilling to disk) for the job instead of
-    rebuilding the fact per test."""
+    its tested columns are stored once instead of rebuilding the fact per test."""
     facts = {"fact_weather": (g.fact_weather, "weather_key", "date"),
              "fact_air_pollution": (g.fact_air_pollution, "air_pollution_key", "datetime"),
              "fact_solar_energy": (g.fact_solar_energy, "solar_energy_key", "datetime")}
     tables = {"dim_governorate": g.dim_governorate, "dim_date": g.dim_date}
     for name, (df, key, time_col) in facts.items():
-        tables[name] = df.select(key, "governorate_key", "date_key", time_col).persist()
+        tables[name] = store(df.select(key, "governorate_key", "date_key", time_col), name)
     return tables
 
 

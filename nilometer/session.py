@@ -82,17 +82,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan yields fewer splits.
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a table below the shared folder and read it back.
 
-    Used before CPU-heavy row-wise parsing (JSON, CSV fields). A large table
-    already scans in many splits and is left as it is, so the extra shuffle
-    only happens for inputs too small to have been split.
+    The planner then knows the table's true size, so it broadcasts a small one however
+    large the tables were that it was made from.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def evaluate_once(df: DataFrame, **columns) -> DataFrame:

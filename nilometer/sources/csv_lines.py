@@ -14,13 +14,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from nilometer.session import evaluate_once, spread
+from nilometer.session import evaluate_once
 from nilometer.schemas import (AIR_MEASURES, SOLAR_MEASURES, SOLAR_TIME_PARTS,
                                WEATHER_MEASURES)
 
-# Split on commas that are followed by an even number of double quotes, i.e.
-# commas outside quoted fields.
-FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it, read from the left: text without commas, and quoted
+# stretches, of which the last may lack its closing quote.
+FIELD = ',((?:[^,"]|"[^"]*(?:"|$))*+)'
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -68,7 +68,7 @@ def split_fields(line: Column) -> Column:
     """Fields of a CSV line: trailing CR removed, commas outside quotes, quotes undone,
     empty fields NULL."""
     clean = F.regexp_replace(line, "\r$", "")
-    return F.transform(F.split(clean, FIELD_SPLIT, -1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), clean), F.lit(FIELD), F.lit(1)), _unquote)
 
 
 def _valid(kind: str, v: Column) -> Column:
@@ -109,7 +109,7 @@ def parse_lines(lines: DataFrame, dataset: str) -> DataFrame:
     'bad_value') and one typed column per layout field.
     """
     layout = LAYOUTS[dataset]
-    rows = evaluate_once(spread(data_lines(dataset_files(lines, dataset))),
+    rows = evaluate_once(data_lines(dataset_files(lines, dataset)),
                          fields=split_fields(F.col("line")))
     f = F.col("fields")
     ok_values = F.lit(True)

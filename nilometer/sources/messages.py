@@ -10,38 +10,62 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from nilometer.reference_data import TEXT_LIMITS
-from nilometer.schemas import ENVELOPE, OBSERVATION_NAMES
-from nilometer.session import evaluate_once, spread
+from nilometer.schemas import ENVELOPE, OBSERVATION_FIELDS, OBSERVATION_NAMES
+from nilometer.session import evaluate_once
 
 # Measures rounded half-up to 2 places when a message becomes a reading.
 ROUNDED = ("main_temp", "main_feels_like", "main_temp_min", "main_temp_max", "wind_speed")
 RENAMED = {"id": "location_id", "name": "location_name"}
+TEXT_FIELDS = tuple(name for name, kind in OBSERVATION_FIELDS
+                    if kind.simpleString() == "string")
 READING_FIELDS = tuple(RENAMED.get(n, n) for n in OBSERVATION_NAMES)
 
 
+# Seconds since 1970 of the years 1 to 9999; a time outside them is no timestamp.
+EPOCH_SECONDS = (-62135596800, 253402300799)
+
+
+def json_document(text: Column) -> Column:
+    """The JSON values that a text holds, as one list; NULL if it isn't valid UTF-8 and JSON."""
+    return F.when(F.is_valid_utf8(text),
+                  F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+
+
+def holds_one_object(document: Column) -> Column:
+    """Whether a :func:`json_document` is a single JSON object."""
+    first = F.schema_of_variant(F.try_variant_get(document, "$[0]", "variant"))
+    second = F.try_variant_get(document, "$[1]", "variant")
+    return F.coalesce(first.startswith("OBJECT") & second.isNull(), F.lit(False))
+
+
 def is_json_object(text: Column) -> Column:
-    """True when the text is valid JSON holding one object."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is valid UTF-8 and JSON holding one object and nothing else."""
+    return holds_one_object(json_document(text))
+
+
+def json_text(document: Column, path: str) -> Column:
+    """The text at a path of the object; NULL for numbers and other values."""
+    value = F.try_variant_get(document, f"$[0].{path}", "variant")
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
 def decode(records: DataFrame) -> DataFrame:
-    """Add ``__ok`` (the UTF-8 value parses as one object) and ``__env`` (the envelope)."""
+    """Add ``__ok`` (the UTF-8 value parses as one object), ``__env`` (the envelope) and
+    ``__doc`` (its JSON, for the types of text fields)."""
     text = F.col("value").cast("string")
-    if not records.isStreaming:
-        records = spread(records)
-    return evaluate_once(records,
-                         __ok=F.coalesce(is_json_object(text), F.lit(False)),
-                         __env=F.from_json(text, ENVELOPE))
+    parsed = evaluate_once(records, __doc=json_document(text), __env=F.from_json(text, ENVELOPE))
+    return parsed.withColumn("__ok", holds_one_object(F.col("__doc")))
 
 
-def reading_columns(env: Column) -> list[Column]:
-    """Envelope struct -> typed reading columns (without id and processed_at)."""
-    data = env["data"]
-    cols = [env["governorate"].alias("governorate"),
+def reading_columns(env: Column, doc: Column) -> list[Column]:
+    """Envelope struct and document -> typed reading columns (without id and processed_at)."""
+    data, seconds = env["data"], env["timestamp"]
+    cols = [json_text(doc, "governorate").alias("governorate"),
             env["partition"].alias("kafka_partition"),
-            F.timestamp_seconds(env["timestamp"]).alias("timestamp")]
+            F.timestamp_seconds(F.when(seconds.between(*EPOCH_SECONDS), seconds))
+            .alias("timestamp")]
     for name in OBSERVATION_NAMES:
-        value = data[name]
+        value = json_text(doc, f"data.{name}") if name in TEXT_FIELDS else data[name]
         if name in ROUNDED:
             value = F.round(value, 2)
         cols.append(value.alias(RENAMED.get(name, name)))
@@ -53,7 +77,7 @@ def reading_columns(env: Column) -> list[Column]:
 def parse_messages(records: DataFrame) -> DataFrame:
     """One typed reading row per record whose value parses, with its partition and offset."""
     decoded = decode(records).where(F.col("__ok"))
-    return decoded.select("partition", "offset", *reading_columns(F.col("__env")))
+    return decoded.select("partition", "offset", *reading_columns(F.col("__env"), F.col("__doc")))
 
 
 def violation(df: DataFrame) -> Column:
@@ -71,7 +95,7 @@ def checked_messages(records: DataFrame) -> DataFrame:
     base = records.select("partition", "offset",
                           F.col("timestamp").alias("broker_timestamp"), "value")
     parsed = decode(base).select("partition", "offset", "broker_timestamp", "__ok",
-                                 *reading_columns(F.col("__env")))
+                                 *reading_columns(F.col("__env"), F.col("__doc")))
     return parsed.withColumn(
         "reason", F.when(~F.col("__ok"), F.lit("malformed")).otherwise(violation(parsed)))
 

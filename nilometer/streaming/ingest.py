@@ -29,7 +29,7 @@ from nilometer.schemas import READING_COLUMNS, READINGS
 from nilometer.sources.messages import KEY, checked_messages, first_per_key
 
 # Id span reserved for each micro-batch.
-SPAN = 1 << 31
+SPAN = 1 << 36
 EVENT_DATE = "event_date"
 STATE_DIR = "_ingest"
 
@@ -39,7 +39,7 @@ def init_readings_table(readings: DataFrame, path: str) -> None:
     record the id base that new rows are numbered above."""
     spark = readings.sparkSession
     (readings.select(*READING_COLUMNS).withColumn(EVENT_DATE, F.to_date("timestamp"))
-     .repartition(EVENT_DATE).sortWithinPartitions("governorate", "timestamp")
+     .hint("rebalance", EVENT_DATE).sortWithinPartitions("governorate", "timestamp")
      .write.mode("errorifexists").partitionBy(EVENT_DATE).parquet(path))
     base = readings.agg(F.coalesce(F.max("id"), F.lit(0)).alias("b")).first()["b"]
     inc.store_mark(spark, f"{path}/{STATE_DIR}", str(int(base)))
@@ -167,8 +167,8 @@ def batch_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
 
 
 def compact_days(spark: SparkSession, path: str, first_day, last_day) -> None:
-    """Rewrite the day partitions ``first_day..last_day`` of the readings table as one
-    sorted file per day (the ingest appends small files per micro-batch).
+    """Rewrite the day partitions ``first_day..last_day`` of the readings table as few
+    sorted files per day (the ingest appends small files per micro-batch).
 
     The days are checkpointed before the dynamic-partition overwrite, so the rewrite
     never reads the files it replaces. Run it between ingest batches, not alongside.
@@ -177,6 +177,6 @@ def compact_days(spark: SparkSession, path: str, first_day, last_day) -> None:
     days = read_readings(spark, path).where(
         F.col(EVENT_DATE).between(F.lit(first_day), F.lit(last_day)))
     rows = cut_lineage(days)
-    (rows.repartition(EVENT_DATE).sortWithinPartitions("governorate", "timestamp")
+    (rows.hint("rebalance", EVENT_DATE).sortWithinPartitions("governorate", "timestamp")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(EVENT_DATE).parquet(path))

@@ -57,7 +57,7 @@ class RollupMaintainer:
 
     def _write(self, partials: DataFrame, full: bool = False) -> None:
         out = partials.withColumn("month", F.date_format("bucket", "yyyy-MM"))
-        writer = out.repartition("month").write.mode("overwrite")
+        writer = out.hint("rebalance", "month").write.mode("overwrite")
         if not full:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("month").parquet(f"{self.path}/partials")

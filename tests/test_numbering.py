@@ -22,3 +22,11 @@ def test_row_number_and_rank(spark):
     want_r = nn.withColumn("r", F.rank().over(Window.orderBy(F.desc("v"))))
     assert sorted(got_r.select("id", "r").collect()) == \
         sorted(want_r.select("id", "r").collect())
+
+
+def test_many_rows_are_numbered_without_gaps(spark):
+    rows = spark.range(300_000).select(F.xxhash64("id").alias("k"), F.md5(
+        F.col("id").cast("string")).alias("other"))
+    got = global_number(rows, [F.asc("k")], "n").agg(
+        F.count_distinct("n"), F.min("n"), F.max("n")).first()
+    assert tuple(got) == (300_000, 1, 300_000)
