@@ -23,6 +23,8 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from nilometer.llm.tables import small_batches
+
 #: Contractions, then runs of letters, digits and other signs with a space before, then space.
 SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -237,5 +239,5 @@ def encode_table(documents: DataFrame, ranks: Broadcast) -> DataFrame:
     One row for each input row. NULL counts as the empty text, which has no tokens. Columns
     of the input that are called ids or decoded are replaced.
     """
-    with_ids = documents.withColumn("ids", encode(F.col("text"), ranks))
+    with_ids = small_batches(documents).withColumn("ids", encode(F.col("text"), ranks))
     return with_ids.withColumn("decoded", decode(F.col("ids"), ranks))

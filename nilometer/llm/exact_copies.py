@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from nilometer.llm.tables import stored
+from nilometer.llm.tables import small_batches, stored
 
 CHUNK = 1 << 16
 #: Two primes below 2**31, each with the point at which the polynomial is taken.
@@ -107,7 +107,7 @@ def _collisions(documents: DataFrame, prints: DataFrame) -> DataFrame:
 
 def _classes(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Stored fingerprints of all documents, with the class of equal texts that each is in."""
-    prints = stored(documents.select("doc_id", text_print("text").alias("p"))
+    prints = stored(small_batches(documents).select("doc_id", text_print("text").alias("p"))
                     .select("doc_id", "p.*"), "text-prints")
     collisions = stored(_collisions(documents, prints), "print-collisions")
     return prints, collisions

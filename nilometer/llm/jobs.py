@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from nilometer.llm import (byte_bpe, classifier, exact_copies, language, main_text, mixing,
                            passages, quality, sharding, simhash)
+from nilometer.llm.tables import small_batches
 from nilometer.session import read_table
 
 SHARDS = tuple(f"shard-{i:03d}" for i in range(64))
@@ -21,7 +22,7 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     tree = main_text.train(main_text.labelled_blocks(spark))
-    return read_table(spark, root, "pages").select(
+    return small_batches(read_table(spark, root, "pages")).select(
         "page_id", "url", main_text.extract(F.col("html"), tree).alias("text")
     ).withColumn("n_chars", F.length("text").cast("long"))
 

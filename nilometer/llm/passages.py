@@ -22,7 +22,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
-from nilometer.llm.tables import stored
+from nilometer.llm.tables import small_batches, stored
 
 WINDOW = 20
 ANCHOR = 5
@@ -142,7 +142,7 @@ def remove_repeated(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     row for each input row. NULL and short texts lose nothing. Documents without an id count
     as the first. Rows that share an id share places too, so neither repeats the other.
     """
-    docs = documents.select("doc_id", F.coalesce("doc_id", F.lit(NO_ID)).cast("bigint")
+    docs = small_batches(documents).select("doc_id", F.coalesce("doc_id", F.lit(NO_ID)).cast("bigint")
                             .alias("doc"), "text")
     spans = docs.select("doc", "text").mapInPandas(
         _spans(window), "doc bigint, anchor bigint, span bigint, start int, n int")

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from nilometer.llm.components import components
-from nilometer.llm.tables import stored
+from nilometer.llm.tables import small_batches, stored
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -114,7 +114,7 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS,
     fingerprint 0 and are linked like others. Rows without an id belong to their component
     but never name it.
     """
-    prints = stored(documents.select("doc_id", fingerprints(F.col("text"), words).alias("fp")),
+    prints = stored(small_batches(documents).select("doc_id", fingerprints(F.col("text"), words).alias("fp")),
                     "fingerprints")
     ids = prints.groupBy("fp").agg(F.min("doc_id").alias("least_id"))
     named = ids.join(_grouped(prints, distance), "fp", "left").withColumn(
@@ -128,7 +128,7 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS,
 def drop_near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS,
                          distance: int = MAX_DISTANCE) -> DataFrame:
     """One document of each component, with all columns: the one with the smallest doc_id."""
-    keyed = stored(documents.select(F.struct("*").alias("row"),
+    keyed = stored(small_batches(documents).select(F.struct("*").alias("row"),
                                     fingerprints(F.col("text"), words).alias("fp")), "printed")
     groups = stored(_grouped(keyed, distance), "fingerprint-groups")
     order = Window.partitionBy(F.coalesce("group", "fp")).orderBy(F.asc_nulls_last("row.doc_id"))
