@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from nilometer.functions.numbering import global_number
 from nilometer.session import cut_lineage
@@ -130,3 +130,65 @@ def governorate_comparison(fact_weather: DataFrame, fact_air: DataFrame,
     return out.select("governorate_name", "avg_temperature", "avg_aqi", "avg_uv_index",
                       "temperature_rank", "aqi_rank", "uv_rank")
 
+
+
+# Measures at or below this are fill values for missing ones.
+FILL_VALUE = -900.0
+
+
+def measured(name: str) -> Column:
+    """A measure, NULL where it holds a fill value."""
+    return F.when(F.col(name) > FILL_VALUE, F.col(name))
+
+
+def daily_environment(fact_weather: DataFrame, fact_air: DataFrame, fact_solar: DataFrame,
+                      dim_gov: DataFrame) -> DataFrame:
+    """Weather, air quality and sunshine of each governorate and day side by side.
+
+    A day is listed if any fact has it; one without hours in a fact has 0 hours there.
+    """
+    key = ["governorate_key", "date"]
+    weather = fact_weather.select(
+        *key, measured("temperature_2m_mean").alias("temperature"),
+        measured("precipitation_corrected").alias("precipitation"),
+        measured("wind_speed_10m_mean").alias("wind_speed"))
+    air = fact_air.groupBy("governorate_key", F.to_date("datetime").alias("date")).agg(
+        F.count(F.lit(1)).alias("air_hours"), F.avg(measured("air_quality_index")).alias("avg_aqi"),
+        F.avg(measured("particulate_matter_2_5")).alias("avg_pm2_5"))
+    solar = fact_solar.groupBy("governorate_key", F.to_date("datetime").alias("date")).agg(
+        F.count(F.lit(1)).alias("solar_hours"),
+        F.sum(measured("all_sky_surface_shortwave_downward")).alias("irradiance"),
+        F.max(measured("all_sky_surface_uv_index")).alias("peak_uv_index"))
+    days = weather.join(air, key, "full_outer").join(solar, key, "full_outer")
+    names = dim_gov.select("governorate_key", "governorate_name")
+    return days.join(names, "governorate_key").select(
+        "governorate_name", "date", "temperature", "precipitation", "wind_speed",
+        F.coalesce("air_hours", F.lit(0)).cast("bigint").alias("air_hours"), "avg_aqi", "avg_pm2_5",
+        F.coalesce("solar_hours", F.lit(0)).cast("bigint").alias("solar_hours"), "irradiance",
+        "peak_uv_index")
+
+
+# Names of the live side that the warehouse spells otherwise.
+LIVE_NAMES = {"FAIYUM": "FAYOUM", "MATRUH": "MATROUH"}
+
+
+def live_climate_anomaly(silver_weather: DataFrame, readings: DataFrame) -> DataFrame:
+    """How each day of live readings compares with all history of its place and month."""
+    name = F.upper(F.trim(F.col("governorate")))
+    for live, stored in LIVE_NAMES.items():
+        name = F.when(name == live, stored).otherwise(name)
+    days = (readings.where(F.col("main_temp").isNotNull())
+            .groupBy(name.alias("governorate"), F.to_date("timestamp").alias("day"))
+            .agg(F.avg("main_temp").alias("live_temperature")))
+    past = silver_weather.select("governorate", F.month("date").alias("month"),
+                                 measured("temperature_2m_mean").alias("t")).dropna()
+    normal = past.groupBy("governorate", "month").agg(
+        F.count(F.lit(1)).alias("history_days"), F.avg("t").alias("normal_temperature"),
+        F.min("t").alias("lowest"), F.max("t").alias("highest"))
+    live = F.col("live_temperature")
+    return days.withColumn("month", F.month("day")).join(
+        normal, ["governorate", "month"], "left").select(
+        "governorate", "day", "live_temperature",
+        F.coalesce("history_days", F.lit(0)).cast("bigint").alias("history_days"),
+        "normal_temperature", (live - F.col("normal_temperature")).alias("anomaly"),
+        ((live > F.col("highest")) | (live < F.col("lowest"))).alias("unprecedented"))

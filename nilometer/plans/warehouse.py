@@ -156,6 +156,37 @@ def governorate_comparison(spark: SparkSession, root: str, year: int | None = No
                                           g.fact_solar_energy, g.dim_governorate, year)
 
 
+def daily_environment(spark: SparkSession, root: str) -> DataFrame:
+    """Weather, air quality and sunshine per governorate and day."""
+    g = build_gold(spark, root)
+    return climate.daily_environment(g.fact_weather, g.fact_air_pollution, g.fact_solar_energy,
+                                     g.dim_governorate)
+
+
+def live_climate_anomaly(spark: SparkSession, root: str) -> DataFrame:
+    """Each day of live readings against the long-term temperature of its place and month."""
+    return climate.live_climate_anomaly(silver_weather(spark, root),
+                                        read_table(spark, root, "weather_readings"))
+
+
+def fact_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows of later loads whose governorate the dimension, built before, lacks."""
+    known = build_gold(spark, root).dim_governorate.select(
+        F.col("governorate_name").alias("governorate"))
+    out = None
+    for name, model, time_col in (("weather", wh.silver_weather, "date"),
+                                  ("air_pollution", wh.silver_air_pollution, "datetime"),
+                                  ("solar_energy", wh.silver_solar_energy, "datetime")):
+        loads = read_table(spark, root, f"bronze_{name}").unionByName(
+            read_table(spark, root, f"later_{name}"))
+        part = (model(loads, DEFAULT_AS_OF).join(known, "governorate", "left_anti")
+                .select(F.lit(f"fact_{name}").alias("fact_name"), "governorate",
+                        F.col(time_col).cast("timestamp_ntz").alias("observed_at"),
+                        "load_timestamp"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 # --- data tests ----------------------------------------------------------------
 
 def _gold_tables(g: Gold) -> dict[str, DataFrame]:
