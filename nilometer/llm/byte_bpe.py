@@ -32,7 +32,7 @@ SPLIT = regex.compile(
 #: A word always starts at a space before another sign, so texts can be cut there.
 CUT = re.compile(r"(?= \S)")
 #: Pieces of text with their tokens, and transitions, that a task remembers before it starts anew.
-PIECES, TRANSITIONS = 100_000, 400_000
+PIECES, TRANSITIONS = 800_000, 1_000_000
 #: Bytes between the points at which a word's final tokens may leave the machine.
 LOOKAHEAD = 64
 
@@ -174,8 +174,14 @@ class Encoder:
             self.chunks.clear()
         if self.transitions > TRANSITIONS:
             self._forget()
-        tokens = tuple(token for match in SPLIT.finditer(chunk)
-                       for token in self._word(match[0].encode()))
+        # Nearly all are one word of letters, which needs no pattern.
+        if chunk.isalpha() or chunk[:1] == " " and chunk[1:].isalpha():
+            tokens = tuple(self._word(chunk.encode()))
+        else:
+            parts: list[int] = []
+            for match in SPLIT.finditer(chunk):
+                parts += self._word(match[0].encode())
+            tokens = tuple(parts)
         if len(chunk) < 64:
             self.chunks[chunk] = tokens
         return tokens

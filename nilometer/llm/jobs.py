@@ -29,7 +29,8 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 
 def language_model(spark: SparkSession, root: str) -> classifier.Model:
     """A classifier of languages, from documents whose language is known."""
-    return classifier.train(classifier.labelled_sample(read_table(spark, root, "documents"), "lang"))
+    documents = read_table(spark, root, "documents")
+    return classifier.train(classifier.labelled_sample(documents, "lang"))
 
 
 def mixing_rates(spark: SparkSession, root: str) -> DataFrame:

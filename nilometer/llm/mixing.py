@@ -35,7 +35,8 @@ def _rate(members: Column, steps: list[np.ndarray], rates: tuple[float, float])
 
 
 def fit_rates(documents: DataFrame, classes: tuple[str, ...],
-              targets: dict[str, float] | None = None, rates: tuple[float, float] = RATES) -> Column:
+              targets: dict[str, float] | None = None,
+              rates: tuple[float, float] = RATES) -> Column:
     """The rate as an expression of the columns ``n_words`` and ``members`` of ``documents``.
 
     ``targets`` are the wanted shares by domain; by default the present shares, flattened.

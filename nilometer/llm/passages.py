@@ -142,8 +142,8 @@ def remove_repeated(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     row for each input row. NULL and short texts lose nothing. Documents without an id count
     as the first. Rows that share an id share places too, so neither repeats the other.
     """
-    docs = small_batches(documents).select("doc_id", F.coalesce("doc_id", F.lit(NO_ID)).cast("bigint")
-                            .alias("doc"), "text")
+    docs = small_batches(documents).select(
+        "doc_id", F.coalesce("doc_id", F.lit(NO_ID)).cast("bigint").alias("doc"), "text")
     spans = docs.select("doc", "text").mapInPandas(
         _spans(window), "doc bigint, anchor bigint, span bigint, start int, n int")
     shared = spans.groupBy("anchor").agg(F.count(F.lit(1)).alias("places")).where("places > 1")
@@ -162,7 +162,7 @@ def remove_repeated(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     single = _later(windows, _firsts(windows)).select("doc", "start", "n")
     removed = whole.union(single).groupBy("doc").agg(
         F.collect_list("start").alias("starts"), F.collect_list("n").alias("ns"))
-    kept: Column = F.pandas_udf(_kept_batch(window), "n_words bigint, n_removed bigint, kept string")(
-        "text", "starts", "ns")
+    kept: Column = F.pandas_udf(
+        _kept_batch(window), "n_words bigint, n_removed bigint, kept string")("text", "starts", "ns")
     return docs.join(removed, "doc", "left").select("doc_id", kept.alias("k")).select(
         "doc_id", "k.*")

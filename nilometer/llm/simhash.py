@@ -114,8 +114,8 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS,
     fingerprint 0 and are linked like others. Rows without an id belong to their component
     but never name it.
     """
-    prints = stored(small_batches(documents).select("doc_id", fingerprints(F.col("text"), words).alias("fp")),
-                    "fingerprints")
+    prints = stored(small_batches(documents).select(
+        "doc_id", fingerprints(F.col("text"), words).alias("fp")), "fingerprints")
     ids = prints.groupBy("fp").agg(F.min("doc_id").alias("least_id"))
     named = ids.join(_grouped(prints, distance), "fp", "left").withColumn(
         "group", F.coalesce("group", "fp"))
