@@ -75,7 +75,8 @@ def hourly_forecast(readings: DataFrame, hours: int = 24, profile_days: int = PR
                                              F.count(F.lit(1)).alias("history_points"))
     # All readings count, the less the older they are.
     age_days = (F.unix_seconds("last_ts") - F.unix_seconds("timestamp")) / 86400.0
-    recent = rows.join(newest, "governorate").withColumn("w", F.exp(-F.least(age_days / profile_days, F.lit(600.0))))
+    age = F.least(age_days / profile_days, F.lit(600.0))
+    recent = rows.join(newest, "governorate").withColumn("w", F.exp(-age))
     profile = recent.groupBy("governorate", "h").agg(
         (F.sum(F.col("main_temp") * F.col("w")) / F.sum("w")).alias("p"))
     last_day = (recent.where(F.col("timestamp") > F.col("last_ts") - F.expr("INTERVAL 1 DAY"))
