@@ -146,8 +146,10 @@ def remove_repeated(documents: DataFrame, window: int = WINDOW) -> DataFrame:
         "doc_id", F.coalesce("doc_id", F.lit(NO_ID)).cast("bigint").alias("doc"), "text")
     spans = docs.select("doc", "text").mapInPandas(
         _spans(window), "doc bigint, anchor bigint, span bigint, start int, n int")
-    shared = spans.groupBy("anchor").agg(F.count(F.lit(1)).alias("places")).where("places > 1")
-    places = stored(spans.join(shared.select("anchor"), "anchor"), "shared-spans")
+    # Stored, so that the join with it can split an anchor that very many documents have.
+    shared = stored(spans.groupBy("anchor").agg(F.count(F.lit(1)).alias("places"))
+                    .where("places > 1").select("anchor"), "shared-anchors")
+    places = stored(spans.join(shared, "anchor"), "shared-spans")
     firsts = stored(_firsts(places), "first-spans")
     whole = _later(places, firsts).select("doc", "start", "n")
     # First spans that share their anchor with a different span: some of their windows may
