@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from nilometer.operators.incremental import write_load
 from nilometer.session import evaluate_once
 from nilometer.schemas import (AIR_MEASURES, SOLAR_MEASURES, SOLAR_TIME_PARTS,
                                WEATHER_MEASURES)
@@ -209,7 +210,8 @@ def load_files_once(spark, path: str, dataset: str, schema, bronze_path: str,
 
     The file stream source records the files it has read in its checkpoint, so a
     rerun (``availableNow``) reads only files that arrived since. Parsed rows are
-    appended to the bronze table, lines that do not parse to the quarantine.
+    added to the bronze table by batch (``load_no``), lines that do not parse to the
+    quarantine.
     Returns the finished ``StreamingQuery``.
     """
     from pyspark.sql import types as T
@@ -227,13 +229,11 @@ def load_files_once(spark, path: str, dataset: str, schema, bronze_path: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
         try:
-            (rows.where(F.col("_corrupt_record").isNull()).select(*names, stamp)
-             .write.mode("append").parquet(bronze_path))
-            (rows.where(F.col("_corrupt_record").isNotNull())
-             .select(F.col("_corrupt_record").alias("line"),
-                     F.lit(int(batch_id)).alias("batch_id"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(quarantine_path))
+            # A batch that is repeated after a crash replaces what it wrote before.
+            write_load(rows.where(F.col("_corrupt_record").isNull()).select(*names, stamp),
+                       bronze_path, batch_id)
+            write_load(rows.where(F.col("_corrupt_record").isNotNull())
+                       .select(F.col("_corrupt_record").alias("line")), quarantine_path, batch_id)
         finally:
             rows.unpersist()
 
