@@ -31,8 +31,10 @@ SPLIT = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: A word always starts at a space before another sign, so texts can be cut there.
 CUT = re.compile(r"(?= \S)")
-#: Pieces of text with their tokens, and transitions, that a task remembers before it starts anew.
-PIECES, TRANSITIONS = 800_000, 1_000_000
+#: Pieces of text whose tokens a task remembers; twice as many while old ones are replaced.
+PIECES = 200_000
+#: Transitions after which the machine is made anew.
+TRANSITIONS = 600_000
 #: Bytes between the points at which a word's final tokens may leave the machine.
 LOOKAHEAD = 64
 
@@ -70,6 +72,7 @@ class Encoder:
                 node = self.children[node][byte]
             self.token_at[node] = rank
         self.chunks: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
         self._forget()
 
     def _forget(self) -> None:
@@ -170,8 +173,11 @@ class Encoder:
         return out
 
     def _chunk(self, chunk: str) -> tuple[int, ...]:
-        if len(self.chunks) > PIECES:
-            self.chunks.clear()
+        if len(self.chunks) > PIECES:  # what is used again comes back from the older ones
+            self.older, self.chunks = self.chunks, {}
+        if tokens := self.older.get(chunk):
+            self.chunks[chunk] = tokens
+            return tokens
         if self.transitions > TRANSITIONS:
             self._forget()
         # Nearly all are one word of letters, which needs no pattern.
