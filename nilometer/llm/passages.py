@@ -1,7 +1,9 @@
 """Removal of long passages that repeat an earlier place of the corpus.
 
 Every window of a given number of words is judged: if its words also start earlier (in a
-document with a smaller id, or further up in the same one), its words go.
+document with a smaller id, or further up in the same one), its words go. Ids only say which
+document is earlier. Rows are told apart by a key of their own, since ids may be missing or
+repeated.
 
 To find such windows without a row for each word of the corpus, neighbouring windows are
 gathered into spans. Each window has an anchor, the five words in it whose hash is least, and
@@ -29,6 +31,8 @@ ANCHOR = 5
 FACTOR = 0x9E3779B97F4A7C15
 #: Stands for the id of documents that have none; they come before all others.
 NO_ID = -(1 << 63)
+#: A place in the corpus; places are compared in this order.
+PLACE = ("doc", "row", "start")
 
 
 @lru_cache(maxsize=2)
@@ -68,7 +72,7 @@ def _spans(window: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             parts = []
-            for doc, text in zip(batch.doc, batch.text, strict=True):
+            for doc, row, text in zip(batch.doc, batch.row, batch.text, strict=True):
                 words = text.encode().split() if text else []
                 if len(words) < window:
                     continue
@@ -77,28 +81,30 @@ def _spans(window: int):
                 start = np.flatnonzero(np.diff(place, prepend=-1))
                 n = np.diff(start, append=len(place))
                 parts.append((np.full(len(start), doc, np.int64),
+                              np.full(len(start), row, np.int64),
                               sequence.of(place[start], ANCHOR).view(np.int64),
                               sequence.of(start, n + window - 1).view(np.int64), start, n))
             if parts:
-                yield pd.DataFrame(dict(zip(("doc", "anchor", "span", "start", "n"),
+                yield pd.DataFrame(dict(zip(("doc", "row", "anchor", "span", "start", "n"),
                                             map(np.concatenate, zip(*parts)))))
     return run
 
 
 def _windows(window: int):
-    """Single windows of the spans given by ``starts`` and ``ns`` for each document."""
+    """Single windows of the spans given by ``starts`` and ``ns`` for each row."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             parts = []
-            for doc, text, starts, ns in zip(batch.doc, batch.text, batch.starts, batch.ns,
-                                             strict=True):
+            for doc, row, text, starts, ns in zip(batch.doc, batch.row, batch.text, batch.starts,
+                                                  batch.ns, strict=True):
                 sequence = _Sequence(text.encode().split())
                 at = np.concatenate([np.arange(s, s + n) for s, n in zip(starts, ns)])
                 parts.append((np.full(len(at), doc, np.int64),
+                              np.full(len(at), row, np.int64),
                               sequence.of(sequence.anchors(window)[at], ANCHOR).view(np.int64),
                               sequence.of(at, window).view(np.int64), at))
             if parts:
-                yield pd.DataFrame(dict(zip(("doc", "anchor", "span", "start"),
+                yield pd.DataFrame(dict(zip(("doc", "row", "anchor", "span", "start"),
                                             map(np.concatenate, zip(*parts)))))
     return run
 
@@ -107,13 +113,13 @@ def _later(places: DataFrame, firsts: DataFrame) -> DataFrame:
     """The places of repeated spans, but for the first of each."""
     repeated = firsts.where("places > 1").select("anchor", "span", "first")
     return places.join(repeated, ["anchor", "span"]).where(
-        F.struct("doc", "start") != F.col("first"))
+        F.struct(*PLACE) != F.col("first"))
 
 
 def _firsts(places: DataFrame) -> DataFrame:
     """The first place of each span, and in how many it is found."""
     return places.groupBy("anchor", "span").agg(
-        F.min(F.struct("doc", "start")).alias("first"), F.first("n").alias("n"),
+        F.min(F.struct(*PLACE)).alias("first"), F.first("n").alias("n"),
         F.count(F.lit(1)).alias("places"))
 
 
@@ -140,31 +146,36 @@ def remove_repeated(documents: DataFrame, window: int = WINDOW) -> DataFrame:
 
     Returns doc_id, n_words, n_removed and kept (the remaining words, joined by spaces), one
     row for each input row. NULL and short texts lose nothing. Documents without an id count
-    as the first. Rows that share an id share places too, so neither repeats the other.
+    as the first. Rows that share an id, or have none, are documents of their own, in the order
+    in which they are read.
     """
-    docs = small_batches(documents).select(
-        "doc_id", F.coalesce("doc_id", F.lit(NO_ID)).cast("bigint").alias("doc"), "text")
-    spans = docs.select("doc", "text").mapInPandas(
-        _spans(window), "doc bigint, anchor bigint, span bigint, start int, n int")
+    # Stored, since the keys of the rows may differ when they are made again.
+    docs = stored(small_batches(documents).select(
+        "doc_id", F.coalesce("doc_id", F.lit(NO_ID)).cast("bigint").alias("doc"),
+        F.monotonically_increasing_id().alias("row"), "text"), "keyed-documents",
+        compression="zstd")
+    spans = docs.select("doc", "row", "text").mapInPandas(
+        _spans(window), "doc bigint, row bigint, anchor bigint, span bigint, start int, n int")
     # Stored, so that the join with it can split an anchor that very many documents have.
     shared = stored(spans.groupBy("anchor").agg(F.count(F.lit(1)).alias("places"))
                     .where("places > 1").select("anchor"), "shared-anchors")
     places = stored(spans.join(shared, "anchor"), "shared-spans")
     firsts = stored(_firsts(places), "first-spans")
-    whole = _later(places, firsts).select("doc", "start", "n")
+    whole = _later(places, firsts).select("row", "start", "n")
     # First spans that share their anchor with a different span: some of their windows may
     # still be equal.
     crowded = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("spans")).where("spans > 1")
-    unclear = (firsts.join(crowded.select("anchor"), "anchor").groupBy("first.doc")
+    unclear = (firsts.join(crowded.select("anchor"), "anchor").groupBy("first.row")
                .agg(F.collect_list("first.start").alias("starts"), F.collect_list("n").alias("ns")))
-    windows = stored(docs.select("doc", "text").where("text IS NOT NULL").join(unclear, "doc")
-                     .mapInPandas(_windows(window),
-                                  "doc bigint, anchor bigint, span bigint, start int")
+    windows = stored(docs.select("doc", "row", "text").where("text IS NOT NULL")
+                     .join(unclear, "row").mapInPandas(
+                         _windows(window),
+                         "doc bigint, row bigint, anchor bigint, span bigint, start int")
                      .withColumn("n", F.lit(1)), "unclear-windows")
-    single = _later(windows, _firsts(windows)).select("doc", "start", "n")
-    removed = whole.union(single).groupBy("doc").agg(
+    single = _later(windows, _firsts(windows)).select("row", "start", "n")
+    removed = whole.union(single).groupBy("row").agg(
         F.collect_list("start").alias("starts"), F.collect_list("n").alias("ns"))
     kept: Column = F.pandas_udf(
         _kept_batch(window), "n_words bigint, n_removed bigint, kept string")("text", "starts", "ns")
-    return docs.join(removed, "doc", "left").select("doc_id", kept.alias("k")).select(
+    return docs.join(removed, "row", "left").select("doc_id", kept.alias("k")).select(
         "doc_id", "k.*")

@@ -12,15 +12,16 @@ from nilometer.session import new_work_dir
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, **options: str) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder of the session and read it back.
 
     For results that several later jobs read: each reads only the columns it needs, and
     a lost executor costs a new read, not the work before it. The table stays in the
     folder, since the returned DataFrame reads it lazily; whoever owns the folder clears it.
+    ``options`` are those of the Parquet writer.
     """
     path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import xxhash
 from pyspark.sql import functions as F
@@ -132,22 +132,40 @@ def test_crowded_blocks_lose_no_link(spark):
     assert {(r.a, r.b) for r in got.collect()} == want
 
 
-def test_repeated_passages(spark):
-    texts, seen, want = _texts(), set(), {}
-    for i, text in enumerate(texts):
+def _without_repeats(texts):
+    """(words, removed words, remaining text) of each text, in the order given."""
+    seen, want = set(), []
+    for text in texts:
         words, gone = (text or "").encode().split(), set()
         for k in range(len(words) - 19):
             window = tuple(words[k:k + 20])
             if window in seen:
                 gone.update(range(k, k + 20))
             seen.add(window)
-        want[i] = (len(words), len(gone),
-                   b" ".join(w for k, w in enumerate(words) if k not in gone).decode())
+        want.append((len(words), len(gone),
+                     b" ".join(w for k, w in enumerate(words) if k not in gone).decode()))
+    return want
+
+
+def test_repeated_passages(spark):
+    texts = _texts()
+    want = dict(enumerate(_without_repeats(texts)))
     got = passages.remove_repeated(_documents(spark, texts))
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in got.collect()} == want
     assert any(n for _, n, _ in want.values())
 
 
+def test_repeated_passages_without_unique_ids(spark):
+    texts = _texts()
+    texts += texts[-20:]  # equal rows too
+    ids = [None if i % 3 == 0 else i % 7 for i in range(len(texts))]
+    order = sorted(range(len(texts)), key=lambda i: (ids[i] is not None, ids[i] or 0, i))
+    want = [(ids[i], *row) for i, row in
+            zip(order, _without_repeats([texts[i] for i in order]), strict=True)]
+    docs = spark.createDataFrame(list(zip(ids, texts, strict=True)), "doc_id bigint, text string")
+    assert Counter(map(tuple, passages.remove_repeated(docs).collect())) == Counter(want)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     for job in (exact_copies.find_copies, exact_copies.drop_copies, simhash.near_duplicates,
