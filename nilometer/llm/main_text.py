@@ -28,12 +28,20 @@ HIDDEN = frozenset("head script style noscript template svg math iframe object c
                    "select datalist textarea title".split())
 BESIDE = frozenset("nav aside footer form button menu dialog fieldset".split())
 MAIN = frozenset(("article", "main"))
-#: Words in the class, id or role of an element beside the main text.
+#: Names (class, id or role) of elements beside the main text are made of these words alone,
+#: or with words that only say which part: "site-footer" is one, "tag-politics" or
+#: "has-sidebar" says something about the page.
 BESIDE_WORDS = re.compile(
-    r"(?i)(^|[^a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|cookies?|"
-    r"copyright|disclaimer|disqus|footer|form|login|masthead|menu|modal|nav|navbar|navigation|"
-    r"newsletter|notices?|pagination|popup|promo\w*|related|replies|respond|search|share|sharing|"
-    r"sidebar|signup|social|sponsor\w*|subscribe|tags?|toolbar|widget)([^a-z]|$)")
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|cookies?|copyright|"
+    r"disclaimer|disqus|footer|form|login|masthead|menu|modal|nav|navbar|navigation|newsletter|"
+    r"notices?|pagination|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|"
+    r"signup|social|sponsor\w*|subscribe|tags?|toolbar|widget")
+PART_WORDS = re.compile(
+    r"area|articles?|bar|block|body|bottom|box|buttons?|container|header|inner|items?|left|links?|"
+    r"list|main|page|posts?|primary|right|secondary|section|site|slot|text|top|wrap|wrapper|"
+    r"\d+(x\d+)?|")
+#: Names of elements that hold articles of their own, which aren't the page's.
+OTHER_ARTICLES = re.compile(r"(?i)(comments?|replies|related)([-_].*)?")
 #: Elements that the start of another one closes when left open.
 CLOSED_BY_NEXT = {"p": frozenset(("p",)), "li": frozenset(("li",)), "dt": frozenset(("dt", "dd")),
                   "dd": frozenset(("dt", "dd")), "tr": frozenset(("tr",)),
@@ -43,26 +51,51 @@ FEATURES = ("beside", "in_main", "words", "links", "words_before", "links_before
             "words_after", "links_after")
 
 
+def _is_beside(name: str) -> bool:
+    """Whether a class, id or role says that its element is beside the main text."""
+    words = name.lower().replace("_", "-").split("-")
+    rest = [word for word in words if not BESIDE_WORDS.fullmatch(word)]
+    return len(rest) < len(words) and all(map(PART_WORDS.fullmatch, rest))
+
+
+class _Named:
+    """An element whose name puts it beside the main text, unless it holds an article."""
+
+    def __init__(self, outer: _Named | None) -> None:
+        self.outer, self.beside = outer, True
+
+    def clear(self) -> None:
+        """Takes the mark from this element and all around it."""
+        named: _Named | None = self
+        while named and named.beside:
+            named.beside, named = False, named.outer
+
+
 class _Blocks(HTMLParser):
     """Collects (text, words, linked words, beside, in main) for each block of a page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        # Open elements that matter: (tag, hidden, beside, in main, link).
-        self.open: list[tuple[str, bool, bool, bool, bool]] = []
-        self.blocks: list[tuple[str, int, int, bool, bool]] = []
+        # Open elements that matter: (tag, hidden, beside, in main, link, nearest named one).
+        self.open: list[tuple[str, bool, bool, bool, bool, _Named | None]] = []
+        self.found: list[tuple[str, int, int, bool, bool, _Named | None]] = []
         self.text: list[str] = []
         self.linked = 0
 
-    def _state(self) -> tuple[str, bool, bool, bool, bool]:
-        return self.open[-1] if self.open else ("", False, False, False, False)
+    @property
+    def blocks(self) -> list[tuple[str, int, int, bool, bool]]:
+        return [(*block, beside or bool(named and named.beside), in_main)
+                for *block, beside, in_main, named in self.found]
+
+    def _state(self) -> tuple[str, bool, bool, bool, bool, _Named | None]:
+        return self.open[-1] if self.open else ("", False, False, False, False, None)
 
     def _end_block(self) -> None:
         words = "".join(self.text).split()
         if words:
-            _, _, beside, in_main, _ = self._state()
-            self.blocks.append((" ".join(words), len(words), min(self.linked, len(words)),
-                                beside, in_main))
+            _, _, beside, in_main, _, named = self._state()
+            self.found.append((" ".join(words), len(words), min(self.linked, len(words)),
+                               beside, in_main, named))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -76,13 +109,19 @@ class _Blocks(HTMLParser):
             self.open.pop()
         if tag == "body":  # a head that was never closed ends here
             self.open = [x for x in self.open if x[0] != "head"]
-        _, hidden, beside, in_main, link = self._state()
-        named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        _, hidden, beside, in_main, link, named = self._state()
+        names = [name for k, v in attrs if k in ("class", "id", "role") for name in (v or "").split()
+                 if tag not in ("html", "body") and _is_beside(name)]
         shown = dict(attrs)
         hidden |= tag in HIDDEN or "hidden" in shown
         beside |= (tag in BESIDE or tag == "header" and not in_main
-                   or tag not in ("html", "body") and bool(BESIDE_WORDS.search(named)))
-        self.open.append((tag, hidden, beside, in_main or tag in MAIN, link or tag == "a"))
+                   or any(map(OTHER_ARTICLES.fullmatch, names)))
+        if tag in MAIN:
+            if named and not beside:
+                named.clear()
+        elif names:
+            named = _Named(named)
+        self.open.append((tag, hidden, beside, in_main or tag in MAIN, link or tag == "a", named))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -99,7 +138,7 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        _, hidden, _, _, link = self._state()
+        _, hidden, _, _, link, _ = self._state()
         if not hidden:
             self.text.append(data)
             if link:
