@@ -9,6 +9,7 @@ trained on a small labelled table.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -45,7 +46,8 @@ OTHER_ARTICLES = re.compile(r"(?i)(comments?|replies|related)([-_].*)?")
 #: Elements that the start of another one closes when left open.
 CLOSED_BY_NEXT = {"p": frozenset(("p",)), "li": frozenset(("li",)), "dt": frozenset(("dt", "dd")),
                   "dd": frozenset(("dt", "dd")), "tr": frozenset(("tr",)),
-                  "td": frozenset(("td", "th")), "th": frozenset(("td", "th"))}
+                  "td": frozenset(("td", "th")), "th": frozenset(("td", "th")),
+                  "option": frozenset(("option",)), "optgroup": frozenset(("option", "optgroup"))}
 
 FEATURES = ("beside", "in_main", "words", "links", "words_before", "links_before",
             "words_after", "links_after")
@@ -78,6 +80,8 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         # Open elements that matter: (tag, hidden, beside, in main, link, nearest named one).
         self.open: list[tuple[str, bool, bool, bool, bool, _Named | None]] = []
+        # Where in ``open`` the elements of each tag are.
+        self.depths: defaultdict[str, list[int]] = defaultdict(list)
         self.found: list[tuple[str, int, int, bool, bool, _Named | None]] = []
         self.text: list[str] = []
         self.linked = 0
@@ -90,6 +94,11 @@ class _Blocks(HTMLParser):
     def _state(self) -> tuple[str, bool, bool, bool, bool, _Named | None]:
         return self.open[-1] if self.open else ("", False, False, False, False, None)
 
+    def _close(self, depth: int) -> None:
+        """Closes the open elements from ``depth`` on."""
+        while len(self.open) > depth:
+            self.depths[self.open.pop()[0]].pop()
+
     def _end_block(self) -> None:
         words = "".join(self.text).split()
         if words:
@@ -105,10 +114,13 @@ class _Blocks(HTMLParser):
             self._end_block()
         if tag in EMPTY:
             return
-        if self.open and self.open[-1][0] in CLOSED_BY_NEXT.get(tag, ()):
-            self.open.pop()
-        if tag == "body":  # a head that was never closed ends here
+        while self.open and self.open[-1][0] in CLOSED_BY_NEXT.get(tag, ()):
+            self._close(len(self.open) - 1)
+        if tag == "body" and self.depths["head"]:  # a head that was never closed ends here
             self.open = [x for x in self.open if x[0] != "head"]
+            self.depths.clear()
+            for depth, element in enumerate(self.open):
+                self.depths[element[0]].append(depth)
         _, hidden, beside, in_main, link, named = self._state()
         names = [name for k, v in attrs if k in ("class", "id", "role") for name in (v or "").split()
                  if tag not in ("html", "body") and _is_beside(name)]
@@ -121,6 +133,7 @@ class _Blocks(HTMLParser):
                 named.clear()
         elif names:
             named = _Named(named)
+        self.depths[tag].append(len(self.open))
         self.open.append((tag, hidden, beside, in_main or tag in MAIN, link or tag == "a", named))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -132,10 +145,8 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self._end_block()
-        for depth in range(len(self.open) - 1, max(-1, len(self.open) - 200), -1):
-            if self.open[depth][0] == tag:
-                del self.open[depth:]
-                break
+        if self.depths.get(tag):
+            self._close(self.depths[tag][-1])
 
     def handle_data(self, data: str) -> None:
         _, hidden, _, _, link, _ = self._state()
