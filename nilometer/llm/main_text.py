@@ -49,6 +49,12 @@ CLOSED_BY_NEXT = {"p": frozenset(("p",)), "li": frozenset(("li",)), "dt": frozen
                   "td": frozenset(("td", "th")), "th": frozenset(("td", "th")),
                   "option": frozenset(("option",)), "optgroup": frozenset(("option", "optgroup"))}
 
+#: Words of a heading or short paragraph at most. Outside articles, the text around tells these
+#: from labels and notes.
+SHORT = 11
+#: Words of a block that makes short ones before it main text, at least.
+LONG = 16
+
 FEATURES = ("beside", "in_main", "words", "links", "words_before", "links_before",
             "words_after", "links_after")
 
@@ -165,10 +171,24 @@ def blocks(html: str | None) -> list[tuple[str, int, int, bool, bool]]:
 
 
 def features(page: list[tuple[str, int, int, bool, bool]]) -> Iterator[list[float]]:
-    """The values named by ``FEATURES`` for each block; a missing neighbour counts as empty."""
-    sizes = [(0.0, 0.0), *((float(n), linked / n) for _, n, linked, _, _ in page), (0.0, 0.0)]
-    for i, (_, _, _, beside, in_main) in enumerate(page, 1):
-        yield [float(beside), float(in_main), *sizes[i], *sizes[i - 1], *sizes[i + 1]]
+    """The values named by ``FEATURES`` for each block; a missing neighbour counts as empty.
+
+    Neighbours are the nearest blocks that are neither beside the main text nor short and
+    without links, so that several headings and short paragraphs in a row see the same text.
+    """
+    sizes = [(float(n), linked / n) for _, n, linked, _, _ in page]
+
+    def nearest(order: range) -> list[tuple[float, float]]:
+        found, last = [(0.0, 0.0)] * len(page), (0.0, 0.0)
+        for i in order:
+            found[i] = last
+            if not page[i][3] and (sizes[i][0] > SHORT or sizes[i][1] > 0):
+                last = sizes[i]
+        return found
+
+    before, after = nearest(range(len(page))), nearest(range(len(page) - 1, -1, -1))
+    for i, (_, _, _, beside, in_main) in enumerate(page):
+        yield [float(beside), float(in_main), *sizes[i], *before[i], *after[i]]
 
 
 def train(labelled: DataFrame) -> tuple | float:
@@ -177,7 +197,7 @@ def train(labelled: DataFrame) -> tuple | float:
     ``labelled`` has one row for each block: the columns of ``FEATURES`` and ``main`` (0 or 1).
     """
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(labelled)
-    tree = DecisionTreeClassifier(labelCol="main", maxDepth=5, seed=1).fit(rows)
+    tree = DecisionTreeClassifier(labelCol="main", maxDepth=8, seed=1).fit(rows)
 
     def nested(node):
         if node.subtreeDepth() == 0:
@@ -222,9 +242,14 @@ KINDS = (
 
 def labelled_blocks(spark: SparkSession) -> DataFrame:
     """The small labelled table: each kind of block at several lengths, between neighbours of
-    every other kind."""
+    every other kind. Short blocks without links are main text outside an article too when
+    they lead to a long one, as headings and short paragraphs do."""
+    def leads_to_text(beside, in_main, links, after):
+        return not (beside or in_main or links) and after[2] >= LONG and after[4] <= 0.2
+
     rows = [(beside, in_main, least + (most - least) * q / 4, links,
-             (before[2] + before[3]) / 2, before[4], (after[2] + after[3]) / 2, after[4], main)
+             (before[2] + before[3]) / 2, before[4], after[2], after[4],
+             main or leads_to_text(beside, in_main, links, after))
             for beside, in_main, least, most, links, main in KINDS for q in range(5)
             for before in KINDS for after in KINDS]
     return spark.createDataFrame(
