@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from nilometer.llm.tables import let, number_list, words_of
 
 BUCKETS = 10_000
-#: Labelled rows used at most; they are chosen by the hash of their id.
+#: Labelled rows used for each label, about; they are chosen by their hash.
 LABELLED_ROWS = 5_000
 #: A text's words count as so many independent ones at most, which keeps long texts from
 #: being certain of a class that fits them only slightly better.
@@ -26,14 +26,16 @@ class Model:
 
 
 def labelled_sample(documents: DataFrame, label: str, rows: int = LABELLED_ROWS) -> DataFrame:
-    """(text, label) of at most ``rows`` documents that have a label.
+    """(text, label) of about ``rows`` documents of each label, or all of a rarer one.
 
-    Only ids are ordered; the texts of the chosen ones are then read by a broadcast join.
+    Each label has its own share of hash values, so no rows are ordered or moved.
     """
-    chosen = (documents.where(F.col(label).isNotNull()).select("doc_id").dropna().distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    return (documents.join(F.broadcast(chosen), "doc_id").where(F.col(label).isNotNull())
-            .select("text", F.col(label).cast("string").alias("label")))
+    labelled = documents.select("doc_id", "text", F.col(label).cast("string").alias("label")).where(
+        F.col("label").isNotNull())
+    shares = labelled.groupBy("label").agg((F.lit(float(rows)) / F.count(F.lit(1))).alias("share"))
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
+    return (labelled.join(F.broadcast(shares), "label").where(draw < F.col("share"))
+            .select("text", "label"))
 
 
 def _buckets(text: Column) -> Column:
