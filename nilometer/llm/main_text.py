@@ -128,7 +128,8 @@ class _Blocks(HTMLParser):
             for depth, element in enumerate(self.open):
                 self.depths[element[0]].append(depth)
         _, hidden, beside, in_main, link, named = self._state()
-        names = [name for k, v in attrs if k in ("class", "id", "role") for name in (v or "").split()
+        names = [name for k, v in attrs if k in ("class", "id", "role")
+                 for name in (v or "").split()
                  if tag not in ("html", "body") and _is_beside(name)]
         shown = dict(attrs)
         hidden |= tag in HIDDEN or "hidden" in shown
