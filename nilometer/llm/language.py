@@ -10,10 +10,13 @@ from grouped sums over every page, weighted by what the words alone say.
 
 from __future__ import annotations
 
+from html import unescape
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
 from nilometer.llm.classifier import Model, evidence, posteriors
-from nilometer.llm.tables import stored
+from nilometer.llm.tables import small_batches, stored
 from nilometer.llm.url_filter import host_of
 
 #: Pages' worth of the wider group's shares that are added to a group's own counts.
@@ -27,9 +30,12 @@ def declared_language(html: Column) -> Column:
 
 
 def visible_words(html: Column) -> Column:
-    """The page without scripts, styles and tags."""
-    hidden = r"(?is)<(script|style)\b.*?(</\1\s*>|\z)|<!--.*?(-->|\z)|<[^>]*>|&#?\w+;?"
-    return F.regexp_replace(html, hidden, " ")
+    """The page without scripts, styles and tags, its character references decoded."""
+    def decode(texts: pd.Series) -> pd.Series:
+        return pd.Series([x and unescape(x).replace("\xa0", " ") for x in texts], dtype=object)
+
+    hidden = r"(?is)<(script|style)\b.*?(</\1\s*>|\z)|<!--.*?(-->|\z)|<[^>]*>"
+    return F.pandas_udf(decode, "string")(F.regexp_replace(html, hidden, " "))
 
 
 def _sums(rows: DataFrame, by: list[str], k: int, name: str) -> DataFrame:
@@ -56,10 +62,12 @@ def identify(pages: DataFrame, model: Model) -> DataFrame:
     """
     k = len(model.classes)
     host = host_of(F.col("url"))
-    rows = stored(pages.select(
+    # The words have a step of their own, so that they are decoded once.
+    worded = small_batches(pages).withColumn("words", visible_words(F.col("html")))
+    rows = stored(worded.select(
         "page_id", "url", host.alias("host"), F.substring_index(host, ".", -1).alias("suffix"),
         F.coalesce(declared_language(F.col("html")), F.lit("")).alias("declared"),
-        F.explode(F.array(evidence(visible_words(F.col("html")), model))).alias("e"))
+        F.explode(F.array(evidence(F.col("words"), model))).alias("e"))
         .select("page_id", "url", "host", "suffix", "declared", "e.logs",
                 posteriors(F.col("e.logs")).alias("alone")), "page-evidence")
     sums = rows.agg(*[F.sum(F.get("alone", F.lit(i))) for i in range(k)]).first()
