@@ -44,8 +44,8 @@ def mixing_rates(spark: SparkSession, root: str) -> DataFrame:
 
 def shard_assignment(spark: SparkSession, root: str) -> DataFrame:
     """The shard of every document."""
-    return sharding.place(read_table(spark, root, "documents").select("doc_id"),
-                          F.col("doc_id"), SHARDS)
+    return sharding.place(read_table(spark, root, "documents"), F.col("doc_id"), SHARDS).select(
+        "doc_id", "slot", "shard")
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
