@@ -11,12 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from nilometer.llm import (byte_bpe, classifier, exact_copies, language, main_text, mixing,
-                           passages, quality, sharding, simhash)
+                           packing, passages, quality, sharding, simhash)
 from nilometer.llm.tables import small_batches
 from nilometer.session import read_table
 
 SHARDS = tuple(f"shard-{i:03d}" for i in range(64))
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+#: The ranks of the vocabulary in ``byte_bpe_50k.json``.
+PACKED_VOCABULARY = "byte_bpe_50k.tiktoken"
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
@@ -85,3 +87,12 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The copy of every document that stays, with the size of its group."""
     return exact_copies.find_copies(read_table(spark, root, "documents"))
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """The training sequence of every piece of a document, and a checksum of the piece's tokens."""
+    ranks = byte_bpe.load_ranks(
+        spark, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], PACKED_VOCABULARY))
+    pieces = packing.token_pieces(read_table(spark, root, "documents"), ranks)
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length",
+                                      F.crc32("ids").alias("ids_crc32")))
