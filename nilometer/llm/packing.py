@@ -31,14 +31,16 @@ SIZE = 1024
 END_ID = 2
 #: Gaps that may stay; the best of these is chosen for each corpus.
 SMALL_GAPS = (0, 1, 2, 4, 8, 16, 32)
-#: How the vocabulary's texts are split before merging.
-PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
-           r"|\s+(?!\S)|\s+")
+#: How texts are split before merging. Letters come first and nothing is tried twice, which
+#: gives the same pieces as the vocabulary's own pattern, in less time.
+PATTERN = (r" ?\p{L}++|'(?:[sdmt]|ll|ve|re)| ?\p{N}++| ?[^\s\p{L}\p{N}]++"
+           r"|\s++$|\s+(?!\S)|\s")
 
 
 @lru_cache(maxsize=1)
 def _encoding(data: bytes) -> tiktoken.Encoding:
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines())}
+    ranks = {base64.b64decode(token): int(rank)
+             for token, rank in map(bytes.split, data.splitlines())}
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
@@ -166,12 +168,14 @@ def pack(pieces: DataFrame, size: int = SIZE) -> DataFrame:
     # The upper bits of the id are the partition in which it was given.
     rows = rows.withColumn("part", F.shiftright("id", 33))
     counts = stored(rows.groupBy("part", "size").agg(F.count(F.lit(1)).alias("n")), "piece-counts")
-    totals = {row["size"]: row.n for row in counts.groupBy("size").agg(F.sum("n").alias("n")).collect()}
+    totals = {row["size"]: row.n  # one row for each length
+              for row in counts.groupBy("size").agg(F.sum("n").alias("n")).collect()}
     places = spark.createDataFrame(
         _places(plan(totals, size)),
         "size int, first bigint, last bigint, per int, sequence bigint, place bigint")
     before = Window.partitionBy("size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = counts.select("part", "size", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
+    earlier = counts.select("part", "size",
+                            F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
     number = F.row_number().over(Window.partitionBy("part", "size").orderBy("id")) - 1
     numbered = rows.withColumn("number", number).join(earlier, ["part", "size"]).withColumn(
         "number", F.col("number") + F.col("earlier"))
