@@ -5,17 +5,17 @@ has one encoding, and its last token is one that may follow the token before it
 two are not merged differently). A state therefore holds the places from which a longer token
 could still grow, each with the token before it. Once only the newest place is left, the
 tokens up to it are final and leave the machine. States and transitions are made when first
-needed and shared by all texts of a task.
+needed and shared by all texts of a task. The words of a batch go through the machine side by
+side, one byte of each at a time.
 """
 
 from __future__ import annotations
 
 import base64
 import codecs
-import gc
 import re
-from collections.abc import Iterable
-from functools import lru_cache
+import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,16 +25,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from nilometer.llm.tables import small_batches
 
-#: Contractions, then runs of letters, digits and other signs with a space before, then space.
-SPLIT = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-#: A word always starts at a space before another sign, so texts can be cut there.
+#: Kinds of characters. Words are runs of one kind, with a space before if there is one.
+OTHER, LETTER, DIGIT, SPACE = range(4)
+KINDS = {LETTER: r"\p{L}+", DIGIT: r"\p{N}+", SPACE: r"\p{White_Space}+"}
+#: These ends are words of their own after an apostrophe.
+CONTRACTED = ("s", "t", "m", "d", "re", "ve", "ll")
+#: No word spans a space before another sign, so long texts can be cut there.
 CUT = re.compile(r"(?= \S)")
-#: Pieces of text whose tokens a task remembers; twice as many while old ones are replaced.
-PIECES = 200_000
-#: Transitions after which the machine is made anew.
-TRANSITIONS = 600_000
+#: Characters that are encoded at once, about.
+TOGETHER = 1 << 18
+#: Transitions after which the machine is made anew, and slots for them, a power of two.
+TRANSITIONS, SLOT_BITS = 500_000, 20
+SLOTS = 1 << SLOT_BITS
+#: Spreads transitions over the slots: the upper bits of the product count.
+SPREAD = 0x9E3779B97F4A7C15
 #: Bytes between the points at which a word's final tokens may leave the machine.
 LOOKAHEAD = 64
 
@@ -45,8 +49,8 @@ def read_ranks(data: bytes) -> dict[bytes, int]:
             for token, rank in (line.split() for line in data.splitlines() if line)}
 
 
-#: Entries of a state beside its bytes.
-PLACES, END = -1, -2
+#: Stands before the token that a whole word is, in the key of a state.
+WHOLE = -2
 
 
 class Encoder:
@@ -54,7 +58,9 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.tokens = ranks, {rank: token for token, rank in ranks.items()}
-        self.sizes = {rank: len(token) for token, rank in ranks.items()}
+        self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        for token, rank in ranks.items():
+            self.sizes[rank] = len(token)
         self.follows: dict[tuple[int, int], bool] = {}
         # For each token, the parts that were its first and its last while it was merged; made
         # when first needed.
@@ -71,18 +77,34 @@ class Encoder:
                     self.token_at.append(-1)
                 node = self.children[node][byte]
             self.token_at[node] = rank
-        self.chunks: dict[str, tuple[int, ...]] = {}
-        self.older: dict[str, tuple[int, ...]] = {}
+        self.kinds = np.zeros(sys.maxunicode + 1, np.uint8)
+        everything = "".join(map(chr, range(sys.maxunicode + 1)))
+        for kind, pattern in KINDS.items():
+            for run in regex.finditer(pattern, everything):
+                self.kinds[run.start():run.end()] = kind
         self._forget()
 
     def _forget(self) -> None:
-        # A state maps bytes to the states that follow. Its places are pairs, one after the
-        # other, of the last token before the place and the node reached since; its end is
-        # the last token so far.
-        self.start: dict = {PLACES: (-1, 0), END: -1}
-        self.states: dict[tuple[int, ...], dict] = {}
+        # A state is a number. Its key holds its places as pairs, one after the other, of the last
+        # token before the place and the node reached since. The newest place comes last.
+        self.keys: list[tuple[int, ...]] = []
+        self.numbers: dict[tuple[int, ...], int] = {}
+        # The last token so far, and the token that all bytes so far are together, or -1.
+        self.ends, self.wholes = np.zeros(SLOTS, np.int32), np.full(SLOTS, -1, np.int32)
+        self._number((-1, 0))
+        # Transitions, in an open hash table: state and byte, state that follows.
+        self.moves, self.following = np.full(SLOTS, -1, np.int64), np.zeros(SLOTS, np.int32)
         self.transitions = 0
 
+    def _number(self, key: tuple[int, ...]) -> int:
+        number = self.numbers.get(key)
+        if number is None:
+            number = self.numbers[key] = len(self.keys)
+            self.keys.append(key)
+            self.ends[number] = key[-2]
+            self.wholes[number] = key[1] if key[0] == WHOLE else -1
+        return number
+
     def _merges(self, rank: int) -> tuple[list, list] | None:
         """How a token's bytes are merged, lowest rank first, if that makes the whole token.
 
@@ -128,75 +150,162 @@ class Encoder:
             else:
                 y, y_ends = next(b)
 
-    def _step(self, state: dict, byte: int) -> dict:
-        """Makes the transition of a state on a byte."""
-        places, end, old = [], -1, iter(state[PLACES])
-        for last, node in zip(old, old):
+    def _step(self, state: int, byte: int) -> int:
+        """The state that follows a state on a byte."""
+        places, end, old = [], -1, self.keys[state]
+        for last, node in zip(old[::2], old[1::2]):
+            if last == WHOLE:
+                continue
             node = self.children[node].get(byte)
             if node is None:
                 continue
             if self.children[node]:
                 places += last, node
             token = self.token_at[node]
+            if last < 0 <= token:  # a word that is a token needs no merging
+                places[:0] = WHOLE, token
             if end < 0 <= token:
                 known = self.follows.get((last, token))
                 if known is None:
                     known = self.follows[last, token] = self._may_follow(last, token)
                 if known:
                     end = token
-        key = (*places, end, 0)
-        following = self.states.get(key)
-        if following is None:
-            following = self.states[key] = {PLACES: key, END: end}
-        state[byte] = following
-        self.transitions += 1
-        return following
-
-    def _word(self, data: bytes) -> list[int]:
+        return self._number((*places, end, 0))
+
+    def _next(self, state: int, byte: int) -> int:
+        """Takes one step, by a known transition or a new one."""
+        move = state << 8 | byte
+        slot = (move * SPREAD & (1 << 64) - 1) >> 64 - SLOT_BITS
+        while (known := self.moves.item(slot)) != move:
+            if known < 0:
+                self.following[slot], self.moves[slot] = self._step(state, byte), move
+                self.transitions += 1
+                break
+            slot = (slot + 1) % SLOTS
+        return self.following.item(slot)
+
+    def _next_all(self, states: np.ndarray, data: np.ndarray) -> np.ndarray:
+        """The same for many states and bytes."""
+        moves = states.astype(np.int64) << 8 | data
+        slots = (moves.view(np.uint64) * np.uint64(SPREAD) >> np.uint64(64 - SLOT_BITS)).view(
+            np.int64)
+        known = self.moves[slots]
+        while len(taken := np.flatnonzero((known != moves) & (known >= 0))):
+            slots[taken] = (slots[taken] + 1) % SLOTS
+            known[taken] = self.moves[slots[taken]]
+        result = self.following[slots]
+        if len(missed := np.flatnonzero(known < 0)):
+            new, places = np.unique(moves[missed], return_inverse=True)
+            result[missed] = np.array([self._next(m >> 8, m & 255) for m in new.tolist()])[places]
+        return result
+
+    def _long_word(self, data: bytes) -> list[int]:
         """The tokens of one word: whenever a single place is open, all before it is final."""
-        whole = self.ranks.get(data)
-        if whole is not None:
-            return [whole]
-        state, ends, out = self.start, [], []
+        if data in self.ranks:
+            return [self.ranks[data]]
+        state, ends, out = 0, [], []
         for start in range(0, len(data), LOOKAHEAD):
             for byte in data[start:start + LOOKAHEAD]:
-                state = state.get(byte) or self._step(state, byte)
-                ends.append(state[END])
-            if len(state[PLACES]) == 2 or start + LOOKAHEAD >= len(data):
+                state = self._next(state, byte)
+                ends.append(self.keys[state][-2])
+            if len(self.keys[state]) == 2 or start + LOOKAHEAD >= len(data):
                 # Back from the last byte: each token says where the one before it ends.
                 tokens, at = [], len(ends)
                 while at > 0:
                     tokens.append(ends[at - 1])
-                    at -= self.sizes[tokens[-1]]
+                    at -= int(self.sizes[tokens[-1]])
                 out += reversed(tokens)
                 ends = []
+            if self.transitions > TRANSITIONS:
+                key = self.keys[state]
+                self._forget()
+                state = self._number(key)
         return out
 
-    def _chunk(self, chunk: str) -> tuple[int, ...]:
-        if len(self.chunks) > PIECES:  # what is used again comes back from the older ones
-            self.older, self.chunks = self.chunks, {}
-        if tokens := self.older.get(chunk):
-            self.chunks[chunk] = tokens
-            return tokens
-        if self.transitions > TRANSITIONS:
-            self._forget()
-        # Nearly all are one word of letters, which needs no pattern.
-        if chunk.isalpha() or chunk[:1] == " " and chunk[1:].isalpha():
-            tokens = tuple(self._word(chunk.encode()))
-        else:
-            parts: list[int] = []
-            for match in SPLIT.finditer(chunk):
-                parts += self._word(match[0].encode())
-            tokens = tuple(parts)
-        if len(chunk) < 64:
-            self.chunks[chunk] = tokens
-        return tokens
-
-    def encode(self, text: str) -> list[int]:
-        out: list[int] = []
-        for chunk in CUT.split(text):
-            out += self.chunks.get(chunk) or self._chunk(chunk)
-        return out
+    def _word_starts(self, codes: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+        """The places where words start in the characters of several texts."""
+        kinds = self.kinds[codes]
+        new_text = np.zeros(len(codes) + 3, bool)
+        new_text[text_starts] = new_text[-3:] = True
+        starts = new_text.copy()
+        starts[1:-3] |= kinds[1:] != kinds[:-1]
+        # The last white space before another sign is apart; a space belongs to what follows.
+        last = np.flatnonzero((kinds[:-1] == SPACE) & (kinds[1:] != SPACE) & ~new_text[1:-3])
+        starts[last] = True
+        starts[last[codes[last] == ord(" ")] + 1] = False
+        quotes = np.flatnonzero((codes == ord("'")) & starts[:-3])
+        for end in CONTRACTED:
+            found = quotes
+            for i, letter in enumerate(end, 1):
+                found = found[~new_text[found + i]]
+                found = found[codes[found + i] == ord(letter)]
+            starts[found + 1] = False
+            starts[found + len(end) + 1] = True
+        return np.flatnonzero(starts[:-3])
+
+    def _encode_some(self, texts: list[str]) -> list[np.ndarray]:
+        """The token ids of each text; none of them is empty."""
+        joined = "".join(texts)
+        data = np.frombuffer(joined.encode(), np.uint8)
+        codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        at = np.cumsum([0, *map(len, texts)])
+        bytes_before = np.zeros(len(codes) + 1, np.int64)
+        np.cumsum(1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF), out=bytes_before[1:])
+        starts = bytes_before[self._word_starts(codes, at[:-1])]
+        lengths = np.diff(starts, append=len(data))
+        # The token that ends at each byte, if the word ended there; then only the final ones.
+        ends, tokens = np.empty(len(data), np.int32), np.full(len(data), -1, np.int32)
+        for i in np.flatnonzero(lengths > LOOKAHEAD).tolist():
+            ids = np.array(self._long_word(data[starts[i]:starts[i] + lengths[i]].tobytes()))
+            tokens[starts[i] + np.cumsum(self.sizes[ids]) - 1] = ids
+        short = lengths <= LOOKAHEAD
+        starts, lengths = starts[short], lengths[short]
+        order = np.argsort(LOOKAHEAD - lengths.astype(np.uint8), kind="stable")
+        starts, lengths = starts[order], lengths[order]
+        states = np.zeros(len(starts), np.int32)
+        for i in range(int(lengths.max(initial=0))):
+            n = int(np.searchsorted(-lengths, -i))  # words with a byte here
+            states[:n] = self._next_all(states[:n], data[starts[:n] + i])
+            ends[starts[:n] + i] = self.ends[states[:n]]
+        open_ = starts + lengths - 1
+        wholes = self.wholes[states]
+        ends[open_[wholes >= 0]] = wholes[wholes >= 0]
+        # Back from the last byte: each token says where the one before it ends.
+        while len(open_):
+            tokens[open_] = found = ends[open_]
+            before = open_ - self.sizes[found]
+            more = before >= starts
+            open_, starts = before[more], starts[more]
+        final = np.flatnonzero(tokens >= 0)
+        return np.split(tokens[final], np.searchsorted(final, bytes_before[at[1:-1]]))
+
+    def encode_all(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """The token ids of each text."""
+        parts, owners, size, found = [], [], 0, []
+
+        def encode() -> None:
+            if self.transitions > TRANSITIONS:
+                self._forget()
+            for owner, ids in zip(owners, self._encode_some(parts) if parts else ()):
+                found[owner].append(ids)
+            parts.clear()
+            owners.clear()
+
+        for text in texts:
+            found.append([np.empty(0, np.int32)])
+            start = 0
+            while start < len(text):
+                cut = CUT.search(text, start + TOGETHER)
+                end = cut.start() if cut else len(text)
+                parts.append(text[start:end])
+                owners.append(len(found) - 1)
+                size += end - start
+                start = end
+                if size >= TOGETHER:
+                    encode()
+                    size = 0
+        encode()
+        return [np.concatenate(ids) for ids in found]
 
     def decode(self, ids: Iterable[int], block: int = 1 << 16) -> str:
         """The text of token ids; bytes that aren't UTF-8 become the replacement character.
@@ -210,46 +319,26 @@ class Encoder:
         return "".join(out) + decoder.decode(b"", True)
 
 
-@lru_cache(maxsize=2)
-def _encoder(data: bytes) -> Encoder:
-    encoder = Encoder(read_ranks(data))
-    # The machine grows by many small objects that live as long as the worker. Looking for
-    # garbage among them would take longer than the encoding.
-    gc.disable()
-    return encoder
-
-
 def load_ranks(spark: SparkSession, path: str) -> Broadcast:
     """The rank file at a path of the driver, sent to all tasks (a vocabulary: a megabyte or so)."""
     with open(path, "rb") as file:
         return spark.sparkContext.broadcast(file.read())
 
 
-def encode(text: Column, ranks: Broadcast) -> Column:
-    """The token ids of a text as array<int>; none for NULL or the empty text."""
-    @F.pandas_udf("array<int>")
-    def run(texts: pd.Series) -> pd.Series:
-        encoder = _encoder(ranks.value)
-        return pd.Series([np.array(encoder.encode(t) if t else [], np.int32) for t in texts],
-                         dtype=object)
-    return run(text)
-
-
-def decode(ids: Column, ranks: Broadcast) -> Column:
-    """The text of an array of token ids; NULL for NULL."""
-    @F.pandas_udf("string")
-    def run(batch: pd.Series) -> pd.Series:
-        encoder = _encoder(ranks.value)
-        return pd.Series([None if x is None else encoder.decode(x.tolist()) for x in batch],
-                         dtype=object)
-    return run(ids)
-
-
 def encode_table(documents: DataFrame, ranks: Broadcast) -> DataFrame:
     """Adds ``ids`` and ``decoded`` (the text decoded from them) to each document.
 
     One row for each input row. NULL counts as the empty text, which has no tokens. Columns
     of the input that are called ids or decoded are replaced.
     """
-    with_ids = small_batches(documents).withColumn("ids", encode(F.col("text"), ranks))
-    return with_ids.withColumn("decoded", decode(F.col("ids"), ranks))
+    @F.pandas_udf("ids array<int>, decoded string")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        # Made for each task, so that an idle worker keeps nothing of it.
+        encoder = Encoder(read_ranks(ranks.value))
+        for texts in batches:
+            ids = encoder.encode_all([text or "" for text in texts])
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
+                                "decoded": [encoder.decode(x.tolist()) for x in ids]})
+
+    found = small_batches(documents).drop("ids", "decoded").withColumn("_found", run("text"))
+    return found.select("*", "_found.ids", "_found.decoded").drop("_found")
