@@ -12,9 +12,6 @@ from nilometer.llm.tables import let, number_list, words_of
 BUCKETS = 10_000
 #: Labelled rows used for each label, about; they are chosen by their hash.
 LABELLED_ROWS = 5_000
-#: A text's words count as so many independent ones at most, which keeps long texts from
-#: being certain of a class that fits them only slightly better.
-EVIDENCE_WORDS = 50
 
 
 @dataclass(frozen=True)
@@ -68,10 +65,8 @@ def evidence(text: Column, model: Model) -> Column:
         return F.aggregate(buckets, F.lit(0.0), lambda total, b: total + F.get(of_class, b))
 
     def logs(buckets: Column) -> Column:
-        n = F.size(buckets)
-        scale = F.least(n, F.lit(EVIDENCE_WORDS)) / F.greatest(n, F.lit(1))
-        return F.struct(n.cast("long").alias("n_words"), F.array(*[
-            total_log(buckets, w) * scale for w in weights]).alias("logs"))
+        return F.struct(F.size(buckets).cast("long").alias("n_words"),
+                        F.array(*[total_log(buckets, w) for w in weights]).alias("logs"))
 
     return let(_buckets(text), logs)
 

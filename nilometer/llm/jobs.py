@@ -41,7 +41,7 @@ def mixing_rates(spark: SparkSession, root: str) -> DataFrame:
     mixed = mixing.mix(read_table(spark, root, "documents").select("doc_id", "text"), model)
     shares = [F.round(F.get("members", F.lit(i)), 6).alias(f"share_{name}")
               for i, name in enumerate(model.classes)]
-    return mixed.select("row.doc_id", "n_words", *shares, "rate", "copies")
+    return mixed.select("row.doc_id", "n_words", *shares, "rate", "copies", "gap")
 
 
 def shard_assignment(spark: SparkSession, root: str) -> DataFrame:

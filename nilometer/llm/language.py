@@ -34,7 +34,7 @@ def visible_words(html: Column) -> Column:
     def decode(texts: pd.Series) -> pd.Series:
         return pd.Series([x and unescape(x).replace("\xa0", " ") for x in texts], dtype=object)
 
-    hidden = r"(?is)<(script|style)\b.*?(</\1\s*>|\z)|<!--.*?(-->|\z)|<[^>]*>"
+    hidden = r"(?is)<(script|style)\b.*?(</\1\s*>|\z)|<!--.*?(-->|\z)|<[^<>]*>"
     return F.pandas_udf(decode, "string")(F.regexp_replace(html, hidden, " "))
 
 

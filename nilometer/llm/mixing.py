@@ -19,8 +19,8 @@ from nilometer.llm.tables import stored
 
 #: Shares of the domains are raised to this power and scaled anew: rare domains gain.
 FLATTEN = 0.7
-#: No document is left out, and none is used more often than this.
-RATES = (1.0, 8.0)
+#: Least and greatest rate. No document is left out, and rare domains may repeat at will.
+RATES = (1.0, float("inf"))
 STEPS = 20
 TOLERANCE = 0.002
 
@@ -36,9 +36,12 @@ def _rate(members: Column, steps: list[np.ndarray], rates: tuple[float, float])
 
 def fit_rates(documents: DataFrame, classes: tuple[str, ...],
               targets: dict[str, float] | None = None,
-              rates: tuple[float, float] = RATES) -> Column:
+              rates: tuple[float, float] = RATES) -> tuple[Column, float]:
     """The rate as an expression of the columns ``n_words`` and ``members`` of ``documents``.
 
+    The number returned with it is the gap that remains: how far the domain that is furthest from
+    its target misses it, as a share of all wanted words.
+
     ``targets`` are the wanted shares by domain; by default the present shares, flattened.
     The total is such that no domain has to shrink: the best supplied one keeps its size
     and the others are repeated. ``rates`` are the bounds, 0 or more; a target that can't be
@@ -50,7 +53,7 @@ def fit_rates(documents: DataFrame, classes: tuple[str, ...],
                            for i in range(k) for j in range(k)],
                          *[F.sum(F.col("n_words") * m) for m in member]).first()
     if sums[0] is None or not sum(sums[k * k:]):
-        return F.lit(1.0)
+        return F.lit(1.0), 0.0
     gram, now = np.array(sums[:k * k]).reshape(k, k), np.array(sums[k * k:])
     share = np.array([targets.get(c, 0.0) for c in classes]) if targets else now ** FLATTEN
     share = share / share.sum()
@@ -62,7 +65,8 @@ def fit_rates(documents: DataFrame, classes: tuple[str, ...],
         steps.append(inverse @ (wanted - now))
         rate = _rate(F.col("members"), steps, rates)
         now = np.array(documents.agg(*[F.sum(F.col("n_words") * m * rate) for m in member]).first())
-    return _rate(F.col("members"), steps, rates)
+    return (_rate(F.col("members"), steps, rates),
+            float(np.abs(wanted - now).max() / wanted.sum()))
 
 
 def _copies(rate: Column) -> Column:
@@ -76,14 +80,16 @@ def mix(documents: DataFrame, model: Model, targets: dict[str, float] | None = N
     """Every document with its domain probabilities, rate and number of copies.
 
     Returns the input row as ``row``, then n_words, members (probabilities in the order of
-    the model's classes), rate and copies. One row for each input row. Texts without words
-    (NULL too) are spread evenly over the domains and don't count in the totals.
+    the model's classes), rate, copies and gap, which is the same in all rows: the remaining gap
+    as ``fit_rates`` gives it. One row for each input row. Texts without words (NULL too) are
+    spread evenly over the domains and don't count in the totals.
     """
     scored = stored(documents.select(F.struct("*").alias("row"), F.explode(F.array(
         evidence(F.col("text"), model))).alias("e"))
         .select("row", "e.n_words", posteriors(F.col("e.logs")).alias("members")), "mix-members")
-    rate = fit_rates(scored, model.classes, targets, rates)
-    return scored.withColumn("rate", rate).withColumn("copies", _copies(F.col("rate")))
+    rate, gap = fit_rates(scored, model.classes, targets, rates)
+    return scored.withColumn("rate", rate).withColumn("copies", _copies(F.col("rate"))).withColumn(
+        "gap", F.lit(gap))
 
 
 def repeat_to_targets(documents: DataFrame, model: Model, targets: dict[str, float] | None = None,
