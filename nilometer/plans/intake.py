@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from nilometer.operators import readings as R
 from nilometer.reference_data import EXPECTED_PARTITIONS
-from nilometer.session import read_table, use_utc
-from nilometer.sources import catalog, csv_lines, landing, messages, responses
+from nilometer.session import new_work_dir, read_table, use_utc
+from nilometer.sources import catalog, csv_lines, landing, messages, responses, upload
 
 # Load stamp written by the CSV load jobs unless a caller passes one.
 LOAD_AS_OF = "2025-04-01 00:00:00"
@@ -31,6 +31,17 @@ def land_new_files(spark, root) -> DataFrame:
     return landing.new_files(_table(spark, root, "landing_files"))
 
 
+def upload_export_files(spark, root, landing_root: str | None = None) -> DataFrame:
+    """Copy new CSV exports into the landing store, each recorded once its copy is complete.
+
+    The store is a new folder in the shared one unless ``landing_root`` names another. Files
+    consist of the lines in ``raw_csv_lines``.
+    """
+    return upload.upload_files(_table(spark, root, "landing_files"),
+                               _table(spark, root, "raw_csv_lines"),
+                               landing_root or new_work_dir(spark, "landing"))
+
+
 def file_inventory(spark, root) -> DataFrame:
     """Landed CSV files per dataset; fails when the landing store holds none."""
     return landing.file_inventory(_table(spark, root, "landing_files"))

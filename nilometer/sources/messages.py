@@ -26,21 +26,30 @@ EPOCH_SECONDS = (-62135596800, 253402300799)
 
 
 def json_document(text: Column) -> Column:
-    """The JSON values that a text holds, as one list; NULL if it isn't valid UTF-8 and JSON."""
-    return F.when(F.is_valid_utf8(text),
-                  F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    """The JSON value that a text holds, in a list with the text's hash behind it; NULL if the
+    text isn't valid UTF-8 and JSON.
 
+    The parser stops at the end of a list and ignores what follows. So a text that closes the
+    list itself, or holds several values, has no such hash in second place.
+    """
+    return F.when(F.is_valid_utf8(text), F.try_parse_json(
+        F.concat(F.lit("["), text, F.lit(',"'), F.xxhash64(text), F.lit('"]'))))
 
-def holds_one_object(document: Column) -> Column:
-    """Whether a :func:`json_document` is a single JSON object."""
+
+def holds_one_object(document: Column, text: Column) -> Column:
+    """Whether the :func:`json_document` of a text is a single JSON object.
+
+    An object with a repeated key isn't one: which of its values counts would be left open.
+    """
     first = F.schema_of_variant(F.try_variant_get(document, "$[0]", "variant"))
-    second = F.try_variant_get(document, "$[1]", "variant")
-    return F.coalesce(first.startswith("OBJECT") & second.isNull(), F.lit(False))
+    second = F.try_variant_get(document, "$[1]", "string")
+    return F.coalesce(first.startswith("OBJECT") & (second == F.xxhash64(text).cast("string")),
+                      F.lit(False))
 
 
 def is_json_object(text: Column) -> Column:
     """True when the text is valid UTF-8 and JSON holding one object and nothing else."""
-    return holds_one_object(json_document(text))
+    return holds_one_object(json_document(text), text)
 
 
 def json_text(document: Column, path: str) -> Column:
@@ -54,7 +63,7 @@ def decode(records: DataFrame) -> DataFrame:
     ``__doc`` (its JSON, for the types of text fields)."""
     text = F.col("value").cast("string")
     parsed = evaluate_once(records, __doc=json_document(text), __env=F.from_json(text, ENVELOPE))
-    return parsed.withColumn("__ok", holds_one_object(F.col("__doc")))
+    return parsed.withColumn("__ok", holds_one_object(F.col("__doc"), text))
 
 
 def reading_columns(env: Column, doc: Column) -> list[Column]:
@@ -94,7 +103,7 @@ def checked_messages(records: DataFrame) -> DataFrame:
     """Every record with its broker position, parsed columns and ``reason`` (NULL if valid)."""
     base = records.select("partition", "offset",
                           F.col("timestamp").alias("broker_timestamp"), "value")
-    parsed = decode(base).select("partition", "offset", "broker_timestamp", "__ok",
+    parsed = decode(base).select("partition", "offset", "broker_timestamp", "value", "__ok",
                                  *reading_columns(F.col("__env"), F.col("__doc")))
     return parsed.withColumn(
         "reason", F.when(~F.col("__ok"), F.lit("malformed")).otherwise(violation(parsed)))
@@ -108,7 +117,8 @@ def reading_constraints(records: DataFrame) -> DataFrame:
 
 def valid_readings(records: DataFrame) -> DataFrame:
     """Parsed readings that satisfy the constraints, with their broker position."""
-    return checked_messages(records).where(F.col("reason").isNull()).drop("__ok", "reason")
+    return (checked_messages(records).where(F.col("reason").isNull())
+            .drop("value", "__ok", "reason"))
 
 
 KEY = ["governorate", "timestamp"]

@@ -58,6 +58,19 @@ def read_readings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORED).parquet(path)
 
 
+#: What identifies a broker record.
+RECORD = ["partition", "offset"]
+QUARANTINE = ("partition int, offset bigint, broker_timestamp timestamp, value binary, "
+              "reason string, batch_id bigint")
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame | None:
+    """The records that the ingest set aside, or None before its first batch."""
+    if not inc.path_exists(spark, path):
+        return None
+    return spark.read.schema(QUARANTINE).parquet(path)
+
+
 class IngestBatch:
     """The ``foreachBatch`` function of the ingest query."""
 
@@ -86,7 +99,7 @@ class IngestBatch:
         cached = [checked]
         try:
             self._quarantine(checked, batch_id)
-            valid = checked.where(F.col("reason").isNull()).drop("__ok", "reason")
+            valid = checked.where(F.col("reason").isNull()).drop("value", "__ok", "reason")
             ok_day = F.when(F.col("reason").isNull(), F.to_date("timestamp"))
             # Day range of the valid rows (for pruning) and the greatest envelope time of
             # every parsed record (it moves the rollups' event-time watermark).
@@ -122,8 +135,15 @@ class IngestBatch:
                 df.unpersist()
 
     def _quarantine(self, checked: DataFrame, batch_id: int) -> None:
-        bad = checked.where(F.col("reason").isNotNull()).select(
-            "partition", "offset", "reason", F.lit(int(batch_id)).alias("batch_id"))
+        """Keep the bad records as they came. Copies of a record, also of one that an earlier
+        batch set aside, are left out; a repeated batch replaces its own rows."""
+        bad = checked.where(F.col("reason").isNotNull()).dropDuplicates(RECORD)
+        earlier = read_quarantine(checked.sparkSession, self.quarantine_path)
+        if earlier is not None:
+            bad = bad.join(earlier.where(F.col("batch_id") != int(batch_id)).select(*RECORD),
+                           RECORD, "left_anti")
+        bad = bad.select(*RECORD, "broker_timestamp", "value", "reason",
+                         F.lit(int(batch_id)).cast("bigint").alias("batch_id"))
         (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.quarantine_path))
 
