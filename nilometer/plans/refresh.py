@@ -12,6 +12,7 @@ Layout below the warehouse folder::
     gold/<fact>/           upserted by surrogate key, partitioned by year
     rejected/<fact>        silver rows with no governorate key
     tests/report, tests/failures/<test>
+    reports/               per run and table the marks and the rows read and written
 
 Each silver table reads only bronze rows loaded after its stored high-water
 mark; each fact reads only silver rows loaded after its own. Marks are
@@ -54,6 +55,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
+        self.steps: list[tuple] = []
 
     def p(self, *parts: str) -> str:
         return "/".join([self.path, *parts])
@@ -121,8 +123,10 @@ class Warehouse:
             delta_src = inc.rows_after_high_water(bronze, "load_timestamp", mark)
             new_mark = inc.high_water_mark(delta_src, "load_timestamp")
             if new_mark == inc.EPOCH:
+                self.steps.append((table, mark, mark, 0, 0))
                 continue
-            delta = model(delta_src, as_of)
+            delta = store(model(delta_src, as_of), "silver-delta")
+            self.steps.append((table, mark, new_mark, delta_src.count(), delta.count()))
             if full and inc.path_exists(self.spark, path):
                 delta.withColumn(inc.PART, F.year(time_col)).write.mode("overwrite") \
                     .partitionBy(inc.PART).parquet(path)
@@ -135,8 +139,9 @@ class Warehouse:
         """Build the dimensions when missing, when silver has a governorate that they lack,
         or on a full rebuild; True if rebuilt.
 
-        A new dimension numbers the governorates anew. The facts' marks are reset before
-        that, so facts with old keys are replaced even if this run stops half-way.
+        A new dimension numbers the governorates anew, and the keys of stored facts follow it.
+        Meanwhile the facts' marks are reset: if this run stops half-way, the next one derives
+        all facts from silver again.
         """
         silver = [self.read("silver", SILVER[d][0]) for d in SILVER]
         if not full and inc.path_exists(self.spark, self.p("gold", "dim_date", "_SUCCESS")):
@@ -144,15 +149,42 @@ class Warehouse:
                 F.col("governorate_name").alias("governorate"))
             if wh.all_governorates(*silver).join(known, "governorate", "left_anti").isEmpty():
                 return False
+        marks = {}
         for table, *_ in FACTS.values():
             if inc.path_exists(self.spark, self.p("gold", table)):
+                marks[table] = inc.stored_mark(self.spark, self.p("gold", table))
                 inc.store_mark(self.spark, self.p("gold", table), inc.EPOCH)
-        dim_gov = wh.dim_governorate(*silver, as_of=as_of)
+        dim_gov = store(wh.dim_governorate(*silver, as_of=as_of), "dim-governorate")
+        whole = {table: mark for table, mark in marks.items() if mark != inc.EPOCH}
+        if whole:
+            old = store(self.read("gold", "dim_governorate").select(
+                "governorate_name", F.col("governorate_key").alias("old_key")), "old-keys")
+            new_keys = old.join(dim_gov, "governorate_name").where(
+                "old_key != governorate_key").select("old_key", "governorate_key")
         inc.replace_table(dim_gov, self.p("gold", "dim_governorate"), ["governorate_name"])
+        if not full:
+            for table, mark in whole.items():
+                self._translate_keys(table, store(new_keys, "new-keys"))
+                inc.store_mark(self.spark, self.p("gold", table), mark)
         inc.replace_table(wh.dim_date(self.spark, as_of).coalesce(1),
                           self.p("gold", "dim_date"), ["date_value"])
         return True
 
+    def _translate_keys(self, table: str, new_keys: DataFrame) -> None:
+        """Give stored facts the new keys of their governorates; all else stays as it is."""
+        if new_keys.isEmpty():
+            return
+        path = self.p("gold", table)
+        facts = inc.read_stored(self.spark, path)
+        columns = facts.columns
+        moved = facts.withColumnRenamed("governorate_key", "old_key").join(
+            new_keys, "old_key", "left").withColumn(
+                "governorate_key", F.coalesce("governorate_key", "old_key")).select(columns)
+        # Stored first, since the write replaces the files that are read.
+        (store(moved, "translated-facts").hint("rebalance", inc.PART)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(inc.PART).parquet(path))
+
     def upsert_facts(self, as_of: str, full: bool) -> None:
         dim_gov = self.read("gold", "dim_governorate")
         dim_date = self.read("gold", "dim_date")
@@ -162,9 +194,17 @@ class Warehouse:
             mark = inc.EPOCH if full else inc.stored_mark(self.spark, path)
             delta_src = inc.rows_after_high_water(silver, "load_timestamp", mark)
             new_mark = inc.high_water_mark(delta_src, "load_timestamp")
+            facts = self.read("gold", table) if inc.path_exists(self.spark, path) else None
+            # What a fact has read is told by the time at which silver made its rows.
+            read_before = inc.high_water_mark(facts, "transform_timestamp")
             if new_mark == inc.EPOCH:
+                self.steps.append((table, read_before, read_before, 0, 0))
                 continue
             fact, rejected = model(delta_src, dim_gov, dim_date, as_of)
+            fact = store(fact, "fact-delta")
+            self.steps.append((table, read_before,
+                               inc.high_water_mark(delta_src, "transform_timestamp"),
+                               delta_src.count(), fact.count()))
             if full and inc.path_exists(self.spark, path):
                 fact.withColumn(inc.PART, F.year(time_col)).write.mode("overwrite") \
                     .partitionBy(inc.PART).parquet(path)
@@ -174,6 +214,22 @@ class Warehouse:
             rejected.write.mode("overwrite").parquet(self.p("rejected", table))
             inc.store_mark(self.spark, path, new_mark)
 
+    def write_report(self) -> None:
+        """Add what this run did to the reports of all runs."""
+        known = self.reports()
+        run = 1 if known is None else known.agg(F.max("run")).first()[0] + 1
+        rows = self.spark.createDataFrame(
+            self.steps, "table_name string, mark_before string, mark_after string, "
+                        "rows_read bigint, rows_written bigint")
+        inc.append_table(rows.select(
+            F.lit(run).cast("int").alias("run"), "table_name",
+            *[F.col(c).cast("timestamp_ntz").alias(c) for c in ("mark_before", "mark_after")],
+            "rows_read", "rows_written").coalesce(1), self.p("reports"))
+
+    def reports(self) -> DataFrame | None:
+        """For each run and table the marks before and after, and the rows read and written."""
+        return self.read("reports")
+
     def run_tests(self) -> DataFrame:
         tables = {"dim_governorate": self.read("gold", "dim_governorate"),
                   "dim_date": self.read("gold", "dim_date"),
@@ -217,9 +273,9 @@ def refresh(spark: SparkSession, warehouse_dir: str, bronze: dict[str, DataFrame
         as_of = w.next_stamp(as_of)
         w.load_bronze(lines, as_of)
     w.upsert_silver(as_of, full)
-    rebuilt = w.build_dimensions(as_of, full)
-    # A rebuilt governorate dimension renumbers keys, so facts are rebuilt in full.
-    w.upsert_facts(as_of, full or rebuilt)
+    w.build_dimensions(as_of, full)
+    w.upsert_facts(as_of, full)
+    w.write_report()
     w.run_tests()
     return w.row_counts()
 
@@ -247,3 +303,43 @@ def warehouse_refresh(spark: SparkSession, root: str, full: bool = False,
         warehouse_dir = new_work_dir(spark, "warehouse")
         refresh(spark, warehouse_dir, bronze, None, None, FIRST_RUN_AS_OF)
     return refresh(spark, warehouse_dir, bronze, listing, lines, as_of, full)
+
+
+# Stamp of a run that brings the later loads.
+LATER_RUN_AS_OF = "2025-06-01 00:00:00"
+
+
+def _two_runs(spark: SparkSession, root: str) -> tuple[Warehouse, DataFrame]:
+    """A warehouse built from the bronze tables and then refreshed with the later loads; and its
+    governorates before those."""
+    use_utc(spark)
+    folder = new_work_dir(spark, "warehouse")
+    refresh(spark, folder, {d: read_table(spark, root, f"bronze_{d}") for d in SILVER}, None, None,
+            FIRST_RUN_AS_OF)
+    w = Warehouse(spark, folder)
+    before = store(w.read("gold", "dim_governorate").select("governorate_name"), "governorates")
+    for dataset in SILVER:
+        inc.write_load(read_table(spark, root, f"later_{dataset}"), w.p("bronze", dataset), 1)
+    refresh(spark, folder, {}, None, None, LATER_RUN_AS_OF)
+    return w, before
+
+
+def warehouse_refresh_report(spark: SparkSession, root: str) -> DataFrame:
+    """What two refreshes did, the second after later loads: marks and rows for each table."""
+    return _two_runs(spark, root)[0].reports()
+
+
+def new_governorates(w: Warehouse, before: DataFrame) -> DataFrame:
+    """The governorates that aren't in ``before``, with the number of their rows in each fact."""
+    found = w.read("gold", "dim_governorate").join(before, "governorate_name", "left_anti").select(
+        "governorate_key", "governorate_name", "region")
+    for table, *_ in FACTS.values():
+        counts = w.read("gold", table).groupBy("governorate_key").agg(
+            F.count(F.lit(1)).alias(f"{table.removeprefix('fact_')}_facts"))
+        found = found.join(counts, "governorate_key", "left")
+    return found.na.fill(0)
+
+
+def onboard_governorates(spark: SparkSession, root: str) -> DataFrame:
+    """Bring governorates that later loads name first into a warehouse, with all their facts."""
+    return new_governorates(*_two_runs(spark, root))
