@@ -52,11 +52,3 @@ def words_of(text: Column) -> Column:
 def number_list(values: list[float]) -> Column:
     """A constant array, parsed from one literal (the optimizer folds it into a value)."""
     return F.split(F.lit(",".join(f"{v:.6g}" for v in values)), ",").cast("array<double>")
-
-
-def free_name(df: DataFrame, name: str) -> str:
-    """``name``, with underscores added until no column of ``df`` is called so."""
-    taken = {column.lower() for column in df.columns}
-    while name.lower() in taken:
-        name += "_"
-    return name
