@@ -19,9 +19,10 @@ from nilometer.session import evaluate_once
 from nilometer.schemas import (AIR_MEASURES, SOLAR_MEASURES, SOLAR_TIME_PARTS,
                                WEATHER_MEASURES)
 
-# A comma and the field after it, read from the left: text without commas, and quoted
-# stretches, of which the last may lack its closing quote.
-FIELD = ',((?:[^,"]|"[^"]*(?:"|$))*+)'
+# A comma and the field after it. Quotes count only where a field starts with one; then it goes on
+# to the closing quote, or to the end of the line if that is missing.
+QUOTED = '"[^"]*+(?:""[^"]*+)*+'
+FIELD = f',({QUOTED}(?:"[^,]*+|$)|[^,]*+)'
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -60,8 +61,10 @@ def dataset_files(lines: DataFrame, dataset: str) -> DataFrame:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(F.substring(field, 2, F.length(field) - 2), '""', '"')
-    text = F.when(field.rlike('^".*"$') & (F.length(field) >= 2), inner).otherwise(field)
+    inner = F.regexp_extract(field, f"^{QUOTED}", 0)
+    text = F.when(field.startswith('"'), F.concat(
+        F.replace(F.substring(inner, 2, F.length(inner)), F.lit('""'), F.lit('"')),
+        F.substring(field, F.length(inner) + 2, F.length(field)))).otherwise(field)
     return F.when(text == "", F.lit(None).cast("string")).otherwise(text)
 
 

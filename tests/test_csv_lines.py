@@ -8,7 +8,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from nilometer.sources.csv_lines import LAYOUTS, csv_rejects, load_bronze
+from nilometer.sources.csv_lines import LAYOUTS, csv_rejects, load_bronze, split_fields
 
 DEC = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
 INT = re.compile(r"^[+-]?[0-9]+$")
@@ -106,6 +106,15 @@ def test_hand_written_lines(spark):
     assert rej.where(F.col("dataset") == "weather").count() == 4
 
 
+def test_quotes_count_only_at_the_start(spark):
+    # Made-up lines with quotes in odd places, split as Python's own reader does.
+    lines = ['Ca"i,ro",1', '"a"b,c', '"a""b",c', 'a"",b"', '"",x', '"a,b', '"a"" ,b"c,d', '""""', ',"",', "é, "]
+    got = spark.createDataFrame(enumerate(lines), "i int, line string").select(
+        "i", split_fields(F.col("line")).alias("f")).collect()
+    for row in got:
+        assert row.f == [field or None for field in next(csv.reader([lines[row.i]]))]
+
+
 def test_files_load_once(spark, tmp_path):
     from pyspark.sql import types as T
 
