@@ -87,14 +87,13 @@ def rollup_partials(readings: DataFrame, granularity: str) -> DataFrame:
             .agg(*partial_aggs(spec)))
 
 
-def merge_partials(*parts: DataFrame, granularity: str, carry: tuple[str, ...] = ()
-                   ) -> DataFrame:
-    """Merge partial rows per key; ``carry`` columns keep their greatest value."""
+def merge_partials(*parts: DataFrame, granularity: str) -> DataFrame:
+    """Merge partial rows per key."""
     _, spec = WIDTHS[granularity]
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    return union.groupBy(*KEYS).agg(*merge_aggs(spec), *[F.max(c).alias(c) for c in carry])
+    return union.groupBy(*KEYS).agg(*merge_aggs(spec))
 
 
 def weather_hourly(readings: DataFrame) -> DataFrame:

@@ -83,11 +83,11 @@ class IngestBatch:
         self.sample_rows = sample_rows
         self._base = None
 
-    def batch_rows(self, spark: SparkSession, batch_id: int, lo, hi) -> DataFrame:
+    def batch_rows(self, spark: SparkSession, batch_id: int, days: list) -> DataFrame:
         """Stored rows this batch appended (by its id range), pruned to its days."""
         first = self._base + 1 + batch_id * SPAN
         return (read_readings(spark, self.table_path)
-                .where(F.col(EVENT_DATE).between(F.lit(lo), F.lit(hi)))
+                .where(F.col(EVENT_DATE).isin(days))
                 .where((F.col("id") >= F.lit(first)) & (F.col("id") < F.lit(first + SPAN))))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -101,17 +101,20 @@ class IngestBatch:
             self._quarantine(checked, batch_id)
             valid = checked.where(F.col("reason").isNull()).drop("value", "__ok", "reason")
             ok_day = F.when(F.col("reason").isNull(), F.to_date("timestamp"))
-            # Day range of the valid rows (for pruning) and the greatest envelope time of
-            # every parsed record (it moves the rollups' event-time watermark).
-            span = checked.agg(F.min(ok_day).alias("lo"), F.max(ok_day).alias("hi"),
-                               F.date_format(F.max("timestamp"), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+            # Days of the valid rows (for pruning) and the greatest event time of every parsed
+            # record, which moves the rollups' watermark. A record can't be newer than its
+            # arrival: a time in the future would close the buckets of all others.
+            event_time = F.when(F.col("timestamp").isNotNull(),
+                                F.least("timestamp", "broker_timestamp"))
+            span = checked.agg(F.collect_set(ok_day).alias("days"),
+                               F.date_format(F.max(event_time), "yyyy-MM-dd HH:mm:ss.SSSSSS")
                                .alias("newest")).first()
-            if span["lo"] is None:
+            if not span["days"]:
                 for m in self.maintainers:
                     m.apply(spark, None, span["newest"], batch_id)
                 return
             stored = (read_readings(spark, self.table_path)
-                      .where(F.col(EVENT_DATE).between(F.lit(span["lo"]), F.lit(span["hi"])))
+                      .where(F.col(EVENT_DATE).isin(span["days"]))
                       .select(*KEY))
             # Read three times by the numbering (range sample, counts, rows).
             fresh = first_per_key(valid).join(stored, KEY, "left_anti").persist()
@@ -126,7 +129,7 @@ class IngestBatch:
                 F.current_timestamp().alias("processed_at"),
                 F.to_date("timestamp").alias(EVENT_DATE))
             rows.write.mode("append").partitionBy(EVENT_DATE).parquet(self.table_path)
-            appended = self.batch_rows(spark, batch_id, span["lo"], span["hi"])
+            appended = self.batch_rows(spark, batch_id, span["days"])
             for m in self.maintainers:
                 m.apply(spark, appended, span["newest"], batch_id)
             self._metrics(appended, batch_id)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from nilometer.operators.readings import LATEST_COLUMNS, latest_weather
 from nilometer.sources.messages import KEY, valid_readings
-from nilometer.session import cut_lineage
+from nilometer.streaming.versions import Versions
 
 _VALUES = [c for c in LATEST_COLUMNS if c != "governorate"]
 
@@ -32,22 +32,29 @@ def latest_updates(records: DataFrame, stored_keys: DataFrame) -> DataFrame:
 
 
 class LatestMerge:
-    """``foreachBatch`` merge of updated governorates into the latest table."""
+    """``foreachBatch`` merge of updated governorates into the latest table.
+
+    Each merge is a new version of the table; a few earlier ones stay for running readers.
+    """
+
+    KEPT = 5
 
     def __init__(self, path: str):
-        self.path = path.rstrip("/")
+        self.versions = Versions(path)
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        current = spark.read.parquet(self.path)
-        both = current.unionByName(updates.select(*LATEST_COLUMNS))
-        merged = cut_lineage(latest_weather(both))
-        merged.write.mode("overwrite").parquet(self.path)
+        number = max(self.versions.folders(spark)) + 1
+        both = read_latest(spark, self.versions.path).unionByName(updates.select(*LATEST_COLUMNS))
+        self.versions.write(latest_weather(both), number)
+        self.versions.forget(spark, number - self.KEPT)
 
 
 def seed_latest(readings: DataFrame, path: str) -> None:
     """The latest table of the readings stored before the stream starts."""
-    latest_weather(readings).write.mode("overwrite").parquet(path)
+    versions = Versions(path)
+    versions.write(latest_weather(readings),
+                   max(versions.folders(readings.sparkSession), default=-1) + 1)
 
 
 def start_latest(records: DataFrame, stored: DataFrame, path: str, checkpoint: str,
@@ -61,4 +68,6 @@ def start_latest(records: DataFrame, stored: DataFrame, path: str, checkpoint: s
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*LATEST_COLUMNS)
+    """The newest complete version of the latest table."""
+    folder = max(Versions(path).folders(spark).items())[1]
+    return spark.read.parquet(folder).select(*LATEST_COLUMNS)

@@ -1,15 +1,13 @@
 """Hourly and daily rollups kept current as readings stream in.
 
-The rollup is stored as mergeable partials (:mod:`nilometer.operators.rollups`)
-partitioned by the bucket's month, seeded from the readings stored before the
-stream starts. For every ingest micro-batch the maintainer merges the partials
-of the readings that batch appended, except those in buckets already closed:
-a bucket is closed when its end is at or before the event-time watermark
-``W = greatest envelope time of earlier batches - horizon``. Only the touched
-months are rewritten. Every bucket row records the last batch merged into it,
-so a batch replayed after a crash (even one that stopped half-way through the
-rewrite) is merged only into the buckets that do not have it yet; the running
-greatest event time is stored after the merge.
+The rollup is stored as mergeable partials (:mod:`nilometer.operators.rollups`): one table that
+starts with the readings stored before the stream, and a small one for each micro-batch that
+appended readings. Reading the rollup merges them; now and then the maintainer writes the merged
+partials as the new whole table. So a batch costs what it adds, however old its readings are.
+
+Readings in buckets already closed are left out: a bucket is closed when its end is at or before
+the event-time watermark ``W = greatest event time of earlier batches - horizon``. All tables are
+kept by batch number (:mod:`nilometer.streaming.versions`), so a repeated batch counts once.
 """
 
 from __future__ import annotations
@@ -17,103 +15,82 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
-from nilometer.operators import incremental as inc, rollups as U
-from nilometer.session import cut_lineage
-
-STATE = "_watermark"
-LAST_BATCH = "last_batch"
+from nilometer.operators import rollups as U
+from nilometer.schemas import READINGS
+from nilometer.streaming.versions import Versions
 
 
 class RollupMaintainer:
-    """Keeps one rollup (hourly or daily) of the readings table current."""
+    """Keeps one rollup (hourly or daily) of the readings table current.
 
-    def __init__(self, path: str, granularity: str, horizon: timedelta):
-        self.path = path.rstrip("/")
+    The partials of up to ``merge_every`` batches wait for the next merge.
+    """
+
+    def __init__(self, path: str, granularity: str, horizon: timedelta, merge_every: int = 50):
+        path = path.rstrip("/")
         self.granularity = granularity
         self.horizon = horizon
+        self.merge_every = merge_every
         self.width, self.spec = U.WIDTHS[granularity]
-
-    # -- state ----------------------------------------------------------------
+        # Batches below its number are in a whole table; the newest event time has the number
+        # of the batch that comes next.
+        self.whole = Versions(f"{path}/whole")
+        self.batches = Versions(f"{path}/batches")
+        self.newest = Versions(f"{path}/newest")
 
     def seed(self, readings: DataFrame) -> None:
         """Build the rollup partials of the readings stored before the stream."""
-        parts = U.rollup_partials(readings, self.granularity).withColumn(
-            LAST_BATCH, F.lit(-1).cast("bigint"))
-        self._write(parts, full=True)
+        self._write_whole(U.rollup_partials(readings, self.granularity), 0)
         # Stored readings always count; the watermark starts with the first batch.
-        self._store_state(readings.sparkSession, -1, None)
-
-    def _read_state(self, spark: SparkSession):
-        p = f"{self.path}/{STATE}"
-        if not inc.path_exists(spark, p):
-            return -1, None
-        row = spark.read.parquet(p).first()
-        return int(row["batch_id"]), row["newest"]
-
-    def _store_state(self, spark: SparkSession, batch_id: int, newest: str | None) -> None:
-        (spark.createDataFrame([(int(batch_id), newest)], "batch_id long, newest string")
-         .coalesce(1).write.mode("overwrite").parquet(f"{self.path}/{STATE}"))
-
-    def _write(self, partials: DataFrame, full: bool = False) -> None:
-        out = partials.withColumn("month", F.date_format("bucket", "yyyy-MM"))
-        writer = out.hint("rebalance", "month").write.mode("overwrite")
-        if not full:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("month").parquet(f"{self.path}/partials")
-
-    def _schema(self, spark: SparkSession):
-        from pyspark.sql import types as T
-        from nilometer.schemas import READINGS
-        empty = spark.createDataFrame([], READINGS)
-        fields = U.rollup_partials(empty, self.granularity).schema.fields
-        return T.StructType(fields + [T.StructField(LAST_BATCH, T.LongType()),
-                                      T.StructField("month", T.StringType())])
-
-    def _read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self._schema(spark)).parquet(f"{self.path}/partials")
+        self._store_newest(readings.sparkSession, None, 0)
 
-    def partials(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark).drop("month", LAST_BATCH)
+    def _write_whole(self, partials: DataFrame, number: int) -> None:
+        self.whole.write(partials.repartitionByRange(*U.KEYS).sortWithinPartitions(*U.KEYS), number)
+
+    def _store_newest(self, spark: SparkSession, newest: str | None, number: int) -> None:
+        self.newest.write(spark.createDataFrame([(newest,)], "newest string").coalesce(1), number)
 
-    # -- per batch ------------------------------------------------------------------
+    def _schema(self, spark: SparkSession) -> StructType:
+        return U.rollup_partials(spark.createDataFrame([], READINGS), self.granularity).schema
+
+    def partials(self, spark: SparkSession) -> DataFrame:
+        """The merged partials, one row for each bucket and governorate."""
+        start, whole = max(self.whole.folders(spark).items())
+        since = [folder for number, folder in self.batches.folders(spark).items()
+                 if number >= start]
+        stored = spark.read.schema(self._schema(spark)).parquet(whole, *since)
+        return U.merge_partials(stored, granularity=self.granularity)
 
     def apply(self, spark: SparkSession, appended: DataFrame | None, batch_newest: str | None,
               batch_id: int) -> None:
-        """Merge the rows one batch appended (None when it appended none).
+        """Add the rows one batch appended (None when it appended none).
 
-        ``batch_newest`` is the batch's greatest envelope time as
-        ``yyyy-MM-dd HH:mm:ss.SSSSSS`` UTC text; it moves the watermark of later batches.
+        ``batch_newest`` is the batch's greatest event time as ``yyyy-MM-dd HH:mm:ss.SSSSSS``
+        UTC text; it moves the watermark of later batches.
         """
-        applied, newest = self._read_state(spark)
-        if batch_id <= applied:
-            return
-        new_newest = newest if batch_newest is None else (
-            batch_newest if newest is None else max(newest, batch_newest))
-        if appended is None:
-            self._store_state(spark, batch_id, new_newest)
+        number, folder = max(self.newest.folders(spark).items())
+        if batch_id < number:
             return
-        rows = appended
-        if newest is not None:
-            watermark = (F.lit(newest).cast("timestamp")
-                         - F.make_dt_interval(secs=F.lit(self.horizon.total_seconds())))
-            end = U.bucket_of("timestamp", self.width) + F.expr(f"INTERVAL {self.width}")
-            rows = rows.where(end > watermark)
-        batch_parts = U.rollup_partials(rows, self.granularity).withColumn(
-            LAST_BATCH, F.lit(int(batch_id)).cast("bigint"))
-        months = batch_parts.select(F.date_format("bucket", "yyyy-MM").alias("month")) \
-            .distinct()
-        stored = self._read(spark).join(months, "month", "left_semi").drop("month")
-        # Buckets that already hold this batch (a replay after a partial rewrite).
-        done = stored.where(F.col(LAST_BATCH) >= int(batch_id)).select(*U.KEYS)
-        fresh = batch_parts.join(done, U.KEYS, "left_anti")
-        merged = U.merge_partials(stored, fresh, granularity=self.granularity,
-                                  carry=(LAST_BATCH,))
-        # The merge reads the months it replaces: materialize it before the overwrite.
-        merged = cut_lineage(merged)
-        if not merged.isEmpty():
-            self._write(merged)
-        self._store_state(spark, batch_id, new_newest)
+        newest = spark.read.parquet(folder).first()["newest"]
+        if appended is not None and batch_id not in self.batches.folders(spark):
+            rows = appended
+            if newest is not None:
+                watermark = (F.lit(newest).cast("timestamp")
+                             - F.make_dt_interval(secs=F.lit(self.horizon.total_seconds())))
+                end = U.bucket_of("timestamp", self.width) + F.expr(f"INTERVAL {self.width}")
+                rows = rows.where(end > watermark)
+            self.batches.write(U.rollup_partials(rows, self.granularity), batch_id)
+        times = [time for time in (newest, batch_newest) if time is not None]
+        self._store_newest(spark, max(times, default=None), batch_id + 1)
+        self.newest.forget(spark, batch_id)
+        start = max(self.whole.folders(spark))
+        if sum(number >= start for number in self.batches.folders(spark)) >= self.merge_every:
+            self._write_whole(self.partials(spark), batch_id + 1)
+            # Running readers may still use what the table before this one was merged from.
+            self.batches.forget(spark, start)
+            self.whole.forget(spark, start)
 
     def rollup(self, spark: SparkSession) -> DataFrame:
         """The current rollup rows."""

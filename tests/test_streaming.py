@@ -7,10 +7,11 @@ import datetime
 import json
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from nilometer.schemas import READINGS
-from nilometer.streaming import ingest as ING, rollups as ROLL
+from nilometer.streaming import ingest as ING, latest as LAT, rollups as ROLL
 
 UTC = datetime.timezone.utc
 
@@ -96,18 +97,69 @@ def test_windowed_rollup_stream_equals_batch(spark, sf001, tmp_path):
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
 
 
-def test_rollup_merge_is_idempotent_per_bucket(spark, tmp_path):
-    from nilometer.streaming.rollups import STATE
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+def _stop(*args):
+    raise Stopped
+
+
+@pytest.mark.parametrize("stopped_at", ["batches", "newest", "whole"])
+def test_rollup_survives_a_stop_at_any_step(spark, tmp_path, monkeypatch, stopped_at):
     t0 = datetime.datetime(2026, 1, 1, 12, 0)
     table = str(tmp_path / "readings")
     ING.init_readings_table(spark.createDataFrame([], READINGS), table)
-    hourly = ROLL.hourly_maintainer(str(tmp_path / "hourly"))
-    hourly.seed(spark.createDataFrame([], READINGS).withColumn("event_date", F.lit(None)))
+    hourly = ROLL.RollupMaintainer(str(tmp_path / "hourly"), "hour", timedelta(hours=3), 2)
+    hourly.seed(spark.createDataFrame([], READINGS))
     writer = ING.IngestBatch(table, str(tmp_path / "q"), maintainers=[hourly])
-    writer(_batch(spark, [_record(1, 0, "Cairo", t0), _record(0, 1, "Giza", t0)]), 0)
-    # A crash after the rewrite but before the batch marker: the batch is replayed.
-    spark.createDataFrame([(-1, None)], "batch_id long, newest string").write \
-        .mode("overwrite").parquet(str(tmp_path / "hourly" / STATE))
-    writer(_batch(spark, [_record(1, 0, "Cairo", t0), _record(0, 1, "Giza", t0)]), 0)
+    writer(_batch(spark, [_record(0, 1, "Giza", t0)]), 0)
+    second = _batch(spark, [_record(1, 0, "Cairo", t0), _record(0, 2, "Giza", t0 + timedelta(minutes=1))])
+    with monkeypatch.context() as patch:
+        patch.setattr(getattr(hourly, stopped_at), "put_in_force", _stop)
+        with pytest.raises(Stopped):
+            writer(second, 1)
+    writer(second, 1)
+    writer(second, 1)
+    writer(_batch(spark, [_record(0, 3, "Giza", t0 + timedelta(minutes=2))]), 2)
     counts = {r["governorate"]: r["reading_count"] for r in hourly.rollup(spark).collect()}
-    assert counts == {"Cairo": 1, "Giza": 1}
+    assert counts == {"Cairo": 1, "Giza": 3}
+
+
+def test_future_times_close_no_bucket(spark, tmp_path):
+    t0 = datetime.datetime(2026, 1, 1, 12, 0)
+    table = str(tmp_path / "readings")
+    ING.init_readings_table(spark.createDataFrame([], READINGS), table)
+    hourly = ROLL.hourly_maintainer(str(tmp_path / "hourly"))
+    hourly.seed(spark.createDataFrame([], READINGS))
+    writer = ING.IngestBatch(table, str(tmp_path / "q"), maintainers=[hourly])
+    writer(_batch(spark, [_record(1, 0, "Cairo", t0 + timedelta(days=400), broker=t0)]), 0)
+    writer(_batch(spark, [_record(1, 1, "Cairo", t0)]), 1)
+    assert hourly.rollup(spark).count() == 2
+
+
+def test_latest_table_survives_a_stop(spark, tmp_path, monkeypatch):
+    def reading(hour, temp):
+        return spark.createDataFrame(
+            [(hour, "Cairo", datetime.datetime(2026, 1, 1, hour), temp)],
+            "id long, governorate string, timestamp timestamp, main_temp double")
+
+    def readings(hour, temp):
+        return spark.createDataFrame([], READINGS).unionByName(reading(hour, temp),
+                                                               allowMissingColumns=True)
+
+    def current():
+        return [r["main_temp"] for r in LAT.read_latest(spark, path).collect()]
+
+    path = str(tmp_path / "latest")
+    LAT.seed_latest(readings(1, 10.0), path)
+    merge = LAT.LatestMerge(path)
+    with monkeypatch.context() as patch:
+        patch.setattr(merge.versions, "put_in_force", _stop)
+        with pytest.raises(Stopped):
+            merge(readings(3, 30.0), 0)
+    assert current() == [10.0]
+    for batch in range(8):                  # more merges than versions kept
+        merge(readings(3, 30.0), batch)
+    merge(readings(2, 20.0), 8)             # an older reading changes nothing
+    assert current() == [30.0]
