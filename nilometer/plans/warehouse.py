@@ -11,7 +11,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from nilometer.operators import climate, forecast, incremental, quality, warehouse as wh
+from nilometer.operators import (climate, decision, forecast, incremental, quality,
+                                 warehouse as wh)
 from nilometer.session import read_table, store, use_utc
 
 # Stamp written as the run time of the warehouse jobs unless a caller passes one.
@@ -163,6 +164,14 @@ def daily_environment(spark: SparkSession, root: str) -> DataFrame:
                                      g.dim_governorate)
 
 
+def location_decision(spark: SparkSession, root: str, purpose: str = "living") -> DataFrame:
+    """Governorates ranked by how well they suit a purpose (a key of ``decision.PURPOSES``)."""
+    g = build_gold(spark, root)
+    return decision.rank_places(
+        decision.place_profiles(g.fact_weather, g.fact_air_pollution, g.fact_solar_energy,
+                                g.dim_governorate), decision.PURPOSES[purpose])
+
+
 def live_climate_anomaly(spark: SparkSession, root: str) -> DataFrame:
     """Each day of live readings against the long-term temperature of its place and month."""
     return climate.live_climate_anomaly(silver_weather(spark, root),
