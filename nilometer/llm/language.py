@@ -26,7 +26,7 @@ SMOOTHING = 5.0
 def declared_language(html: Column) -> Column:
     """The two or three letters that start the lang attribute of the html element."""
     return F.lower(F.regexp_extract(
-        html, r"""(?i)<html\b[^>]*?\slang\s*=\s*["']?([a-z]{2,3})\b""", 1))
+        html, r"""(?i)<html\b[^<>]*?\slang\s*=\s*["']?([a-z]{2,3})\b""", 1))
 
 
 def visible_words(html: Column) -> Column:

@@ -80,7 +80,11 @@ class _Named:
 
 
 class _Blocks(HTMLParser):
-    """Collects (text, words, linked words, beside, in main) for each block of a page."""
+    """Collects (text, words, linked words, beside, in main) for each block of a page.
+
+    The page is fed whole. A tag or comment that nothing closes takes the rest of the page with
+    it, as in browsers, so that no part is searched for its end again and again.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -113,12 +117,30 @@ class _Blocks(HTMLParser):
                                beside, in_main, named))
         self.text, self.linked = [], 0
 
+    def _to_end(self, end: int) -> int:
+        return end if end >= 0 else len(self.rawdata)
+
+    def parse_starttag(self, i: int) -> int:
+        return self._to_end(super().parse_starttag(i))
+
+    def parse_endtag(self, i: int) -> int:
+        return self._to_end(super().parse_endtag(i))
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        return self._to_end(super().parse_comment(i, report))
+
+    def parse_pi(self, i: int) -> int:
+        return self._to_end(super().parse_pi(i))
+
+    def parse_html_declaration(self, i: int) -> int:
+        return self._to_end(self.rawdata.find(">", i) + 1 or -1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.text.append(" ")
         if tag not in INLINE:
             self._end_block()
-        if tag in EMPTY:
+        if tag in EMPTY or tag in ("head", "body") and self.depths["body"]:
             return
         while self.open and self.open[-1][0] in CLOSED_BY_NEXT.get(tag, ()):
             self._close(len(self.open) - 1)
