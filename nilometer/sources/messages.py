@@ -41,10 +41,9 @@ def holds_one_object(document: Column, text: Column) -> Column:
 
     An object with a repeated key isn't one: which of its values counts would be left open.
     """
-    first = F.schema_of_variant(F.try_variant_get(document, "$[0]", "variant"))
     second = F.try_variant_get(document, "$[1]", "string")
-    return F.coalesce(first.startswith("OBJECT") & (second == F.xxhash64(text).cast("string")),
-                      F.lit(False))
+    return F.coalesce((second == F.xxhash64(text).cast("string"))
+                      & text.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
 
 
 def is_json_object(text: Column) -> Column:
