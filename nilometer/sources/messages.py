@@ -8,6 +8,7 @@ DataFrame with a binary ``value`` column (file or broker source).
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql.types import StructField, StructType, VariantType
 
 from nilometer.reference_data import TEXT_LIMITS
 from nilometer.schemas import ENVELOPE, OBSERVATION_FIELDS, OBSERVATION_NAMES
@@ -51,29 +52,42 @@ def is_json_object(text: Column) -> Column:
     return holds_one_object(json_document(text), text)
 
 
+def only_text(value: Column) -> Column:
+    """A JSON value if it is a text; NULL for numbers and other values."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
 def json_text(document: Column, path: str) -> Column:
     """The text at a path of the object; NULL for numbers and other values."""
-    value = F.try_variant_get(document, f"$[0].{path}", "variant")
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return only_text(F.try_variant_get(document, f"$[0].{path}", "variant"))
+
+
+def _typed_texts(fields: StructType, names: tuple[str, ...]) -> StructType:
+    """The fields with those named read as any JSON value, so that their type can be told."""
+    return StructType([StructField(f.name, VariantType() if f.name in names else f.dataType)
+                       for f in fields])
+
+
+_DATA = _typed_texts(ENVELOPE["data"].dataType, TEXT_FIELDS)
+_READ_AS = StructType([StructField(f.name, _DATA if f.name == "data" else f.dataType)
+                       for f in _typed_texts(ENVELOPE, ("governorate",))])
 
 
 def decode(records: DataFrame) -> DataFrame:
-    """Add ``__ok`` (the UTF-8 value parses as one object), ``__env`` (the envelope) and
-    ``__doc`` (its JSON, for the types of text fields)."""
+    """Add ``__ok`` (the UTF-8 value parses as one object) and ``__env`` (the envelope)."""
     text = F.col("value").cast("string")
-    parsed = evaluate_once(records, __doc=json_document(text), __env=F.from_json(text, ENVELOPE))
-    return parsed.withColumn("__ok", holds_one_object(F.col("__doc"), text))
+    return evaluate_once(records, __ok=is_json_object(text), __env=F.from_json(text, _READ_AS))
 
 
-def reading_columns(env: Column, doc: Column) -> list[Column]:
-    """Envelope struct and document -> typed reading columns (without id and processed_at)."""
+def reading_columns(env: Column) -> list[Column]:
+    """Envelope struct -> typed reading columns (without id and processed_at)."""
     data, seconds = env["data"], env["timestamp"]
-    cols = [json_text(doc, "governorate").alias("governorate"),
+    cols = [only_text(env["governorate"]).alias("governorate"),
             env["partition"].alias("kafka_partition"),
             F.timestamp_seconds(F.when(seconds.between(*EPOCH_SECONDS), seconds))
             .alias("timestamp")]
     for name in OBSERVATION_NAMES:
-        value = json_text(doc, f"data.{name}") if name in TEXT_FIELDS else data[name]
+        value = only_text(data[name]) if name in TEXT_FIELDS else data[name]
         if name in ROUNDED:
             value = F.round(value, 2)
         cols.append(value.alias(RENAMED.get(name, name)))
@@ -85,7 +99,7 @@ def reading_columns(env: Column, doc: Column) -> list[Column]:
 def parse_messages(records: DataFrame) -> DataFrame:
     """One typed reading row per record whose value parses, with its partition and offset."""
     decoded = decode(records).where(F.col("__ok"))
-    return decoded.select("partition", "offset", *reading_columns(F.col("__env"), F.col("__doc")))
+    return decoded.select("partition", "offset", *reading_columns(F.col("__env")))
 
 
 def violation(df: DataFrame) -> Column:
@@ -103,7 +117,7 @@ def checked_messages(records: DataFrame) -> DataFrame:
     base = records.select("partition", "offset",
                           F.col("timestamp").alias("broker_timestamp"), "value")
     parsed = decode(base).select("partition", "offset", "broker_timestamp", "value", "__ok",
-                                 *reading_columns(F.col("__env"), F.col("__doc")))
+                                 *reading_columns(F.col("__env")))
     return parsed.withColumn(
         "reason", F.when(~F.col("__ok"), F.lit("malformed")).otherwise(violation(parsed)))
 
