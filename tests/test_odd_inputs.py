@@ -32,7 +32,7 @@ def test_messages(spark):
 
 
 def test_quotes_are_read_from_the_left(spark):
-    cases = {'a,"b,c",d': ["a", "b,c", "d"], '2006,1,"Cairo': ["2006", "1", '"Cairo'],
+    cases = {'a,"b,c",d': ["a", "b,c", "d"], '2006,1,"Cairo': ["2006", "1", "Cairo"],
              ",a,": [None, "a", None], 'a,"say ""hi""",': ["a", 'say "hi"', None], "a\r": ["a"]}
     rows = spark.createDataFrame([(x,) for x in cases], "line string")
     got = {r.line: r.fields for r in
