@@ -24,9 +24,8 @@ def readings_upkeep(spark: SparkSession, root: str, as_of=AS_OF, days: int = 90)
 def polled_records(polled: DataFrame) -> DataFrame:
     """API responses as broker records; the offset is the id of the response."""
     published, _ = responses.envelopes(responses.flatten_responses(polled))
-    received = polled.select("response_id", F.col("received_at").alias("timestamp"))
-    return published.join(received, "response_id").select(
-        "partition", F.col("response_id").alias("offset"), "timestamp",
+    return published.where("response_id IS NOT NULL").select(
+        "partition", F.col("response_id").alias("offset"), F.col("received_at").alias("timestamp"),
         F.col("value").cast("binary").alias("value"))
 
 

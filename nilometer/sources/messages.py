@@ -144,10 +144,18 @@ def first_per_key(candidates: DataFrame) -> DataFrame:
             .where("__rn = 1").drop("__rn"))
 
 
+def not_stored(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """The candidates whose key isn't among the stored readings.
+
+    Stored keys grow without bound but compress so well that the planner takes them for a small
+    table. The hint keeps it from broadcasting them, which would pass all through the driver.
+    """
+    return candidates.join(stored.select(*KEY).hint("merge"), KEY, "left_anti")
+
+
 def dedupe_readings(records: DataFrame, stored: DataFrame) -> DataFrame:
     """New readings to append: one per key, never one whose key is already stored."""
-    candidates = first_per_key(valid_readings(records))
-    fresh = candidates.join(stored.select(*KEY), KEY, "left_anti")
+    fresh = not_stored(first_per_key(valid_readings(records)), stored)
     return fresh.select("governorate", "kafka_partition", "timestamp",
                         *READING_FIELDS, "recorded_at")
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from nilometer.functions.numbering import global_number
 from nilometer.operators import incremental as inc
 from nilometer.schemas import READING_COLUMNS, READINGS
-from nilometer.sources.messages import KEY, checked_messages, first_per_key
+from nilometer.sources.messages import checked_messages, first_per_key, not_stored
 
 # Id span reserved for each micro-batch.
 SPAN = 1 << 36
@@ -114,10 +114,9 @@ class IngestBatch:
                     m.apply(spark, None, span["newest"], batch_id)
                 return
             stored = (read_readings(spark, self.table_path)
-                      .where(F.col(EVENT_DATE).isin(span["days"]))
-                      .select(*KEY))
+                      .where(F.col(EVENT_DATE).isin(span["days"])))
             # Read three times by the numbering (range sample, counts, rows).
-            fresh = first_per_key(valid).join(stored, KEY, "left_anti").persist()
+            fresh = not_stored(first_per_key(valid), stored).persist()
             cached.append(fresh)
             numbered = global_number(fresh, [F.col("broker_timestamp"), F.col("partition"),
                                              F.col("offset")], "__pos",

@@ -97,8 +97,7 @@ class ReadingsStore:
         can't be read are set aside in the store's quarantine. Adding records again adds nothing.
         """
         chosen = messages.first_per_key(messages.valid_readings(records))
-        added = store(chosen.join(self.readings().select(*messages.KEY), messages.KEY, "left_anti"),
-                      "added-readings")
+        added = store(messages.not_stored(chosen, self.readings()), "added-readings")
         newest, base = self.readings().agg(F.max("id")).first()[0], ING.id_base(self.spark, self.table)
         batch = 0 if newest is None or newest <= base else (newest - base - 1) // ING.SPAN + 1
         ING.IngestBatch(self.table, self.quarantine)(records, batch)

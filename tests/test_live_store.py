@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nilometer.operators import rollups as U
 from nilometer.plans import live
-from nilometer.sources.messages import parse_messages, reading_constraints
+from nilometer.sources.messages import dedupe_readings, parse_messages, reading_constraints
 from nilometer.streaming import ingest as ING
 from nilometer.streaming.store import ReadingsStore
 
@@ -59,6 +59,14 @@ def test_polled_responses_are_added_once(spark, sf001):
         F.sum("reading_count")).first()
 
 
+def test_adding_broadcasts_neither_messages_nor_stored_keys(spark, sf001):
+    polled = spark.read.parquet(f"{sf001}/api_responses.parquet")
+    readings = spark.read.parquet(f"{sf001}/weather_readings.parquet")
+    records = live.polled_records(polled)
+    for df in (records, dedupe_readings(records, readings)):
+        assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
+
+
 def _records(spark, values):
     # Made-up broker records.
     rows = [(0, i, datetime.datetime(2026, 1, 1), v) for i, v in enumerate(values)]
