@@ -2,28 +2,27 @@
 
 The ratio compares two multinomials over hashed words and word pairs: one counted on
 trusted documents, one on the whole corpus. A document's score is the mean log ratio of
-its n-grams, so long and short documents compare; one threshold decides all of them. It is chosen
-on labelled documents that were not counted as trusted. Everything is computed inside each row by built-in functions, so texts are never shuffled.
+its n-grams, so long and short documents compare; one threshold decides all of them. Every
+labelled document takes part in both: the labelled ones are split in halves, and to choose the
+threshold each half is scored by what the trusted documents of the other half say. Everything is
+computed inside each row by built-in functions; only labelled texts are shuffled.
 """
 
 from __future__ import annotations
 
 from math import log
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from nilometer.llm.tables import WHITE_SPACE, let, number_list, words_of
+from nilometer.llm.tables import WHITE_SPACE, let, number_list, stored, words_of
+from nilometer.llm.url_filter import possibly_listed
 
 SYMBOLS = "[#*$%&|<>]"
 BUCKETS = 10_000
 #: Strength of the smoothing, in n-grams for each bucket.
 SMOOTHING = 2
-#: Trusted documents used at most; they are chosen by the hash of their id.
-TRUSTED_ROWS = 20_000
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-#: Labelled documents of either quality that the threshold is chosen on, at most.
-HELD_OUT_ROWS = 5_000
 #: A good document lost is as bad as so many junk documents kept.
 COST_OF_LOSS = 10
 
@@ -90,41 +89,43 @@ def text_statistics(text: Column, weights: Column | None = None,
             _pair_hashes(singles, 1), lambda pairs: of_hashes(words, singles, pairs))))
 
 
-def _some(labels: DataFrame, rows: int) -> DataFrame:
-    """At most ``rows`` ids, chosen by their hash."""
-    return (labels.select("doc_id").dropna().distinct()
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+def labelled_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The texts of all documents with a label that aren't toxic: half (0 or 1), good, text.
 
-
-def trusted_documents(labels: DataFrame, rows: int = TRUSTED_ROWS) -> DataFrame:
-    """Ids of at most ``rows`` documents labelled as good and not toxic; half of them at most."""
-    return _some(labels.where((F.col("quality") == 1) & (F.col("toxic") == 0) & ~_held_out()), rows)
+    Good ones are the trusted documents. The ids of labelled documents can be too many to
+    broadcast, so a Bloom filter leaves out most other texts before the join.
+    """
+    known = labels.where("toxic = 0 AND quality IN (0, 1)").select(
+        F.col("doc_id").cast("string").alias("key"),
+        (F.col("quality") == 1).alias("good")).distinct()
+    texts = documents.select(F.col("doc_id").cast("string").alias("key"), "text")
+    return stored(possibly_listed(texts, known).join(known.hint("merge"), "key").select(
+        F.pmod(F.xxhash64("key"), F.lit(2)).cast("int").alias("half"), "good", "text"),
+        "labelled-documents", compression="zstd")
 
 
-def _held_out() -> Column:
-    return F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(2)) == 0
+def count_ngrams(texts: DataFrame, half: Column, buckets: int = BUCKETS) -> list[list[int]]:
+    """How many hashed n-grams of ``text`` fall into each bucket, for ``half`` 0 and 1."""
+    hashed = let(F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w)),
+                 lambda singles: _ngram_buckets(singles, _pair_hashes(singles, 1), buckets))
+    counts = texts.select(half.alias("half"), F.explode(hashed).alias("bucket")).groupBy(
+        "half", "bucket").count()
+    found = [[0] * buckets, [0] * buckets]
+    for row in counts.collect():  # two rows for each bucket at most
+        found[row.half][row.bucket] = row["count"]
+    return found
 
 
-def ngram_weights(documents: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
+def ngram_weights(corpus: list[int], trusted: list[int]) -> list[float]:
     """Log ratio of trusted to corpus probability for each bucket of hashed n-grams.
 
-    The corpus counts come from every document. Trusted counts are smoothed towards the
-    corpus distribution, so that rarely seen buckets say little.
+    Trusted counts are smoothed towards the corpus distribution, so that rarely seen buckets
+    say little.
     """
-    marked = documents.select("doc_id", "text").join(
-        F.broadcast(trusted.select("doc_id", F.lit(1).alias("trusted"))), "doc_id", "left")
-    hashed = let(F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w)),
-                 lambda singles: _ngram_buckets(singles, _pair_hashes(singles, 1), buckets))
-    counts = (marked.select("trusted", F.explode(hashed).alias("bucket"))
-              .groupBy("bucket")
-              .agg(F.count(F.lit(1)).alias("n"), F.count("trusted").alias("good")))
-    corpus, good = [1] * buckets, [0] * buckets
-    for row in counts.collect():  # one row for each bucket at most
-        corpus[row.bucket] += row.n
-        good[row.bucket] = row.good
-    n, n_good, prior = sum(corpus), sum(good), SMOOTHING * buckets
+    corpus = [1 + c for c in corpus]
+    n, n_good, prior = sum(corpus), sum(trusted), SMOOTHING * len(corpus)
     return [log((g + prior * c / n) / (n_good + prior)) - log(c / n)
-            for c, g in zip(corpus, good, strict=True)]
+            for c, g in zip(corpus, trusted, strict=True)]
 
 
 def base_failed(statistics: Column) -> Column:
@@ -133,29 +134,35 @@ def base_failed(statistics: Column) -> Column:
             | (100 * statistics.n_repeat_words > MAX_REPEAT_PERCENT * statistics.n_words))
 
 
-def choose_threshold(documents: DataFrame, labels: DataFrame, weights: Column,
-                     rows: int = HELD_OUT_ROWS) -> float:
-    """The lowest score of a good document, from labelled ones that weren't trusted.
+def choose_threshold(scores: DataFrame) -> float:
+    """The lowest score of a good document, from the ``score`` of labelled ones and ``good``.
 
     Of the cuts between their scores it takes the one that loses fewest good documents and keeps
-    least junk, by their shares. If no cut is better than none, every score is good.
+    least junk, by their shares. If no cut is better than none, or only one quality is known,
+    every score is good.
     """
-    held_out = labels.where(_held_out() & (F.col("toxic") == 0))
-    known = _some(held_out.where("quality = 1"), rows).withColumn("good", F.lit(True)).union(
-        _some(held_out.where("quality = 0"), rows).withColumn("good", F.lit(False)))
-    judged = documents.select("doc_id", "text").join(F.broadcast(known), "doc_id").select(
-        "good", F.explode(F.array(text_statistics(F.col("text"), weights))).alias("s"))
-    scores = sorted((r.score, r.good) for r in judged.where(~base_failed(F.col("s")))
-                    .select("good", "s.score").collect())  # 2 * rows documents at most
-    n_good = sum(good for _, good in scores)
-    n_junk = len(scores) - n_good
-    best, threshold, lost, kept = 1.0, float("-inf"), 0, n_junk
-    for (score, good), (following, _) in zip(scores, scores[1:]):
-        lost, kept = lost + good, kept - (not good)
-        cost = COST_OF_LOSS * lost / max(n_good, 1) + kept / max(n_junk, 1)
-        if cost < best and following > score:
-            best, threshold = cost, (score + following) / 2
-    return threshold
+    # Slices of the scores are few, so running totals over them are cheap; the totals inside
+    # each slice are taken side by side.
+    cuts = stored(scores.groupBy("score").agg(F.count_if("good").alias("good"),
+                                              F.count_if(~F.col("good")).alias("junk"))
+                  .withColumn("slice", F.floor(F.col("score") * 1000)), "quality-scores")
+    earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = cuts.groupBy("slice").agg(F.sum("good").alias("good"), F.sum("junk").alias("junk"))
+    before = slices.select("slice", *[
+        F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before")
+        for c in ("good", "junk")])
+    n_good, n_junk = cuts.agg(F.sum("good"), F.sum("junk")).first()
+    if not n_good or not n_junk:
+        return float("-inf")
+    inside = Window.partitionBy("slice").orderBy("score")
+    lost, dropped = (F.col(f"{c}_before") + F.sum(c).over(inside) for c in ("good", "junk"))
+    cost = COST_OF_LOSS * lost / n_good + (n_junk - dropped) / n_junk
+    best = cuts.join(F.broadcast(before), "slice").select(cost.alias("cost"), "score").agg(
+        F.min(F.struct("cost", "score")).alias("best")).first().best
+    if best.cost >= 1:
+        return float("-inf")
+    following = cuts.where(F.col("score") > best.score).agg(F.min("score")).first()[0]
+    return (best.score + following) / 2
 
 
 def is_good(statistics: Column, threshold: float) -> Column:
@@ -163,8 +170,16 @@ def is_good(statistics: Column, threshold: float) -> Column:
 
 
 def _learn(documents: DataFrame, labels: DataFrame) -> tuple[Column, float]:
-    weights = number_list(ngram_weights(documents, trusted_documents(labels)))
-    return weights, choose_threshold(documents, labels, weights)
+    known = labelled_documents(documents, labels)
+    corpus, _ = count_ngrams(documents, F.lit(0))
+    trusted = count_ngrams(known.where("good"), F.col("half"))
+    # Counted twice, one half weighs as much against the smoothing as both do.
+    by_half = [number_list(ngram_weights(corpus, [2 * n for n in half])) for half in trusted]
+    other = F.when(F.col("half") == 0, by_half[1]).otherwise(by_half[0])
+    judged = known.select("good", F.explode(F.array(let(
+        other, lambda weights: text_statistics(F.col("text"), weights)))).alias("s"))
+    threshold = choose_threshold(judged.where(~base_failed(F.col("s"))).select("good", "s.score"))
+    return number_list(ngram_weights(corpus, [a + b for a, b in zip(*trusted)])), threshold
 
 
 def judge(documents: DataFrame, labels: DataFrame) -> DataFrame:

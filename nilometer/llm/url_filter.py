@@ -63,13 +63,18 @@ def bloom_blocks(keys: DataFrame) -> DataFrame:
     return bits.groupBy("block").agg(*[F.bit_or(f"w{i}").alias(f"w{i}") for i in range(4)])
 
 
-def listed(candidates: DataFrame, entries: DataFrame) -> DataFrame:
-    """The rows of ``candidates`` whose ``key`` is in ``entries``, with the entry's columns."""
+def possibly_listed(candidates: DataFrame, entries: DataFrame) -> DataFrame:
+    """The rows of ``candidates`` whose ``key`` is in ``entries``, and some others."""
     possible = candidates.withColumn("block", _block(F.col("key"))).join(
         F.broadcast(bloom_blocks(entries)), "block")
     for i, bit in enumerate(_bits(F.col("key"))):
         possible = possible.where(F.col(f"w{i}").bitwiseAND(bit) != 0)
-    return possible.drop("block", *[f"w{i}" for i in range(4)]).join(entries, "key")
+    return possible.drop("block", *[f"w{i}" for i in range(4)])
+
+
+def listed(candidates: DataFrame, entries: DataFrame) -> DataFrame:
+    """The rows of ``candidates`` whose ``key`` is in ``entries``, with the entry's columns."""
+    return possibly_listed(candidates, entries).join(entries, "key")
 
 
 def _rule_keys(host: Column, path: Column, lengths: Sequence[int]) -> Column:

@@ -88,6 +88,33 @@ def test_quality_threshold_on_held_out_labels(spark, data_dir):
     assert share[1] > 0.995 and share[0] < 0.06
 
 
+def test_quality_learns_from_every_labelled_document(spark):
+    n = 24_000
+    docs = spark.range(n).selectExpr("id AS doc_id", "concat('w', id) AS text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 12 > 0) AS quality", "0 AS toxic")
+    known = quality.labelled_documents(docs, labels)
+    assert known.count() == known.select("text").distinct().count() == n
+    counted = quality.count_ngrams(known.where("good"), F.col("half"))
+    assert sum(map(sum, counted)) == n * 11 // 12
+
+
+def test_quality_threshold_is_the_best_of_all_cuts(spark):
+    rnd = random.Random(8)
+    rows = [(round(rnd.gauss(0.6 if i % 3 else -0.6, 0.3), 3), i % 3 > 0) for i in range(12_000)]
+    scores = sorted({score for score, _ in rows})
+    n_good = sum(good for _, good in rows)
+    good, junk = (Counter(s for s, g in rows if g == kind) for kind in (True, False))
+    best, threshold, lost, kept = 1.0, float("-inf"), 0, len(rows) - n_good
+    for score, following in zip(scores, scores[1:]):
+        lost, kept = lost + good[score], kept - junk[score]
+        cost = quality.COST_OF_LOSS * lost / n_good + kept / (len(rows) - n_good)
+        if cost < best:
+            best, threshold = cost, (score + following) / 2
+    table = spark.createDataFrame(rows, "score double, good boolean")
+    assert quality.choose_threshold(table) == threshold > float("-inf")
+    assert quality.choose_threshold(table.where("good")) == float("-inf")
+
+
 def _speech(language_words, rnd, n=40):
     return " ".join(rnd.choices(language_words, k=n))
 
