@@ -41,7 +41,9 @@ PATTERN = (r" ?\p{L}++|'(?:[sdmt]|ll|ve|re)| ?\p{N}++| ?[^\s\p{L}\p{N}]++"
 def _encoding(data: bytes) -> tiktoken.Encoding:
     ranks = {base64.b64decode(token): int(rank)
              for token, rank in map(bytes.split, data.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    # Without any special token the library would look for one at every character.
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks,
+                             special_tokens={"<|endoftext|>": max(ranks.values()) + 1})
 
 
 def token_pieces(documents: DataFrame, ranks: Broadcast, size: int = SIZE,
@@ -67,8 +69,11 @@ def token_pieces(documents: DataFrame, ranks: Broadcast, size: int = SIZE,
 
     length = (F.octet_length("ids") / 4).cast("long")
     first = (F.octet_length(F.get("pieces", F.lit(0))) / 4).cast("long")
+    # No document is without pieces. Outer, since Spark would else filter by their number first,
+    # and cut every text a second time for that.
     return (small_batches(documents).select("doc_id", cut("text").alias("pieces"))
-            .select("doc_id", first.alias("first"), F.posexplode("pieces").alias("piece", "ids"))
+            .select("doc_id", first.alias("first"),
+                    F.posexplode_outer("pieces").alias("piece", "ids"))
             .select("doc_id", "piece",
                     F.when(F.col("piece") == 0, F.lit(0).cast("long")).otherwise(
                         F.col("first") + (F.col("piece") - 1) * size).alias("start"),

@@ -53,6 +53,14 @@ def test_pieces_hold_the_tokens_of_the_library(spark):
         assert all(r.length == packing.SIZE for r in mine[1:])
 
 
+def test_each_text_is_encoded_once(spark, capsys):
+    docs = spark.createDataFrame([(1, "a b")], "doc_id int, text string")
+    ranks = byte_bpe.load_ranks(
+        spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    packing.token_pieces(docs, ranks).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def _fewest(lengths, size):
     """The least number of sequences, by trying all ways."""
     @lru_cache(None)
